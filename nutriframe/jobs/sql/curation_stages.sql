@@ -89,3 +89,33 @@ nonzero AS (
   FROM curated
   WHERE protein <> 0 AND carbohydrates <> 0 AND fats <> 0 AND sugars <> 0 AND fiber <> 0
 )
+,
+drawn AS (
+  SELECT *, ('0x' || substr(md5('42:' || CAST(fdc_id AS VARCHAR)), 1, 8))::BIGINT AS h FROM curated
+),
+sample_ranked AS (
+  SELECT *, row_number() OVER (ORDER BY h, fdc_id) AS rk, count(*) OVER () AS n_all FROM drawn
+),
+one_percent AS (
+  SELECT fdc_id, carbohydrates, fats, protein, sugars, fiber, calories_category, category_groups
+  FROM sample_ranked WHERE rk <= floor(n_all / 100)
+),
+protein_range AS (SELECT min(protein) AS lo, max(protein) AS hi FROM curated),
+raw_cell AS (
+  SELECT lo, hi,
+         CASE WHEN hi = lo THEN (CASE WHEN abs(lo) / 10 = 0 THEN 1.0 ELSE abs(lo) / 10 END)
+              ELSE (hi - lo) / 10 END AS c
+  FROM protein_range
+),
+unit1 AS (SELECT *, pow(10, floor(log10(c))) AS u FROM raw_cell),
+step1 AS (SELECT *, CASE WHEN 2 * u - c < 1.5 * (c - u) THEN 2 * u ELSE u END AS st FROM unit1),
+step2 AS (SELECT * REPLACE (CASE WHEN 5 * u - c < 2.75 * (c - st) THEN 5 * u ELSE st END AS st) FROM step1),
+step3 AS (SELECT * REPLACE (CASE WHEN 10 * u - c < 1.5 * (c - st) THEN 10 * u ELSE st END AS st) FROM step2),
+protein_edges AS (
+  SELECT CAST(i AS INTEGER) AS edge_index, floor(lo / st) * st + i * st AS edge
+  FROM (SELECT *, unnest(range(0, CAST(ceil(hi / st) - floor(lo / st) + 1 AS BIGINT))) AS i FROM step3)
+),
+nonzero_folds AS (
+  SELECT *, CAST(('0x' || substr(md5('42:' || CAST(fdc_id AS VARCHAR)), 1, 8))::BIGINT % 5 AS INTEGER) AS fold
+  FROM nonzero
+)
