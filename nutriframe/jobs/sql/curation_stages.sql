@@ -119,3 +119,42 @@ nonzero_folds AS (
   SELECT *, CAST(('0x' || substr(md5('42:' || CAST(fdc_id AS VARCHAR)), 1, 8))::BIGINT % 5 AS INTEGER) AS fold
   FROM nonzero
 )
+,
+knn_points AS (
+  SELECT fdc_id, fold, calories_category AS label, protein, fats, carbohydrates, sugars, fiber FROM nonzero_folds
+),
+knn_pairs AS (
+  SELECT 3 AS feature_set, q.fdc_id, t.fdc_id AS neighbor_fdc_id,
+         sqrt((q.protein - t.protein) * (q.protein - t.protein) + (q.fats - t.fats) * (q.fats - t.fats)
+              + (q.carbohydrates - t.carbohydrates) * (q.carbohydrates - t.carbohydrates)) AS distance,
+         t.label AS neighbor_label
+  FROM knn_points q JOIN knn_points t ON q.fold <> t.fold
+  UNION ALL
+  SELECT 5, q.fdc_id, t.fdc_id,
+         sqrt((q.protein - t.protein) * (q.protein - t.protein) + (q.fats - t.fats) * (q.fats - t.fats)
+              + (q.carbohydrates - t.carbohydrates) * (q.carbohydrates - t.carbohydrates)
+              + (q.sugars - t.sugars) * (q.sugars - t.sugars) + (q.fiber - t.fiber) * (q.fiber - t.fiber)),
+         t.label
+  FROM knn_points q JOIN knn_points t ON q.fold <> t.fold
+),
+knn_lists AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feature_set, fdc_id ORDER BY distance, neighbor_fdc_id) AS rank
+    FROM knn_pairs)
+  WHERE rank <= 25
+),
+knn_ks AS (SELECT unnest([5, 15, 25]) AS k),
+knn_votes AS (
+  SELECT l.feature_set, s.k, l.fdc_id, l.neighbor_label, count(*) AS v
+  FROM knn_lists l JOIN knn_ks s ON l.rank <= s.k GROUP BY ALL
+),
+knn_best AS (
+  SELECT *, row_number() OVER (PARTITION BY feature_set, k, fdc_id ORDER BY v DESC, neighbor_label) AS r
+  FROM knn_votes
+),
+knn_predictions AS (
+  SELECT CAST(g.feature_set AS INTEGER) AS feature_set, CAST(s.k AS INTEGER) AS k, p.fdc_id, p.fold,
+         p.label AS actual, b.neighbor_label AS predicted
+  FROM knn_points p CROSS JOIN (VALUES (3), (5)) g(feature_set) CROSS JOIN knn_ks s
+  LEFT JOIN knn_best b ON b.feature_set = g.feature_set AND b.k = s.k AND b.fdc_id = p.fdc_id AND b.r = 1
+)
