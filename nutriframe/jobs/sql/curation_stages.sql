@@ -158,3 +158,51 @@ knn_predictions AS (
   FROM knn_points p CROSS JOIN (VALUES (3), (5)) g(feature_set) CROSS JOIN knn_ks s
   LEFT JOIN knn_best b ON b.feature_set = g.feature_set AND b.k = s.k AND b.fdc_id = p.fdc_id AND b.r = 1
 )
+,
+g_rows AS (
+  SELECT fdc_id, CAST(category_groups_num AS INTEGER) AS label, protein, fats, carbohydrates FROM model_table
+),
+nb_rows AS (
+  SELECT *, CAST(('0x' || substr(md5('42:' || CAST(fdc_id AS VARCHAR)), 1, 8))::BIGINT % 5 AS INTEGER) AS fold
+  FROM g_rows WHERE protein >= 0 AND fats >= 0 AND carbohydrates >= 0
+),
+nb_smoothings AS (SELECT CAST(unnest([1, 2, 3]) AS DOUBLE) AS smoothing),
+nb_fold_sums AS (
+  SELECT z.k AS zfold, r.label, count(*) AS n_c, sum(r.protein) AS t1, sum(r.fats) AS t2, sum(r.carbohydrates) AS t3
+  FROM nb_rows r CROSS JOIN (SELECT unnest([-1, 0, 1, 2, 3, 4]) AS k) z
+  WHERE r.fold <> z.k
+  GROUP BY z.k, r.label
+),
+nb_params AS (
+  SELECT s.smoothing, c.zfold, c.label,
+         ln(c.n_c + s.smoothing) - ln(sum(c.n_c) OVER w + count(*) OVER w * s.smoothing) AS log_prior,
+         ln(c.t1 + s.smoothing) - ln(c.t1 + c.t2 + c.t3 + 3 * s.smoothing) AS th1,
+         ln(c.t2 + s.smoothing) - ln(c.t1 + c.t2 + c.t3 + 3 * s.smoothing) AS th2,
+         ln(c.t3 + s.smoothing) - ln(c.t1 + c.t2 + c.t3 + 3 * s.smoothing) AS th3
+  FROM nb_fold_sums c CROSS JOIN nb_smoothings s
+  WINDOW w AS (PARTITION BY c.zfold, s.smoothing)
+),
+nb_scores AS (
+  SELECT p.smoothing, p.zfold, r.fdc_id, r.label, p.label AS cls,
+         p.log_prior + r.protein * p.th1 + r.fats * p.th2 + r.carbohydrates * p.th3 AS score
+  FROM nb_rows r JOIN nb_params p ON (p.zfold = -1 OR p.zfold = r.fold)
+),
+nb_pred AS (
+  SELECT smoothing, zfold, fdc_id, label, cls AS predicted FROM (
+    SELECT *, row_number() OVER (PARTITION BY smoothing, zfold, fdc_id ORDER BY score DESC, cls) AS rn FROM nb_scores)
+  WHERE rn = 1
+),
+nb_conf AS (SELECT smoothing, zfold, label, predicted, count(*) AS n FROM nb_pred GROUP BY ALL),
+nb_class AS (
+  SELECT t.smoothing, t.zfold, t.label AS c, sum(t.n) AS n_true,
+         sum(CASE WHEN t.label = t.predicted THEN t.n ELSE 0 END) AS tp,
+         (SELECT sum(q.n) FROM nb_conf q WHERE q.smoothing = t.smoothing AND q.zfold = t.zfold AND q.predicted = t.label) AS n_pred
+  FROM nb_conf t GROUP BY t.smoothing, t.zfold, t.label
+),
+nb_f1 AS (
+  SELECT smoothing, zfold,
+         sum(n_true * CASE WHEN coalesce(n_pred, 0) = 0 OR tp = 0 THEN 0
+                           ELSE 2 * (tp / n_pred) * (tp / n_true) / ((tp / n_pred) + (tp / n_true)) END) / sum(n_true) AS weighted_f1,
+         sum(tp) / sum(n_true) AS accuracy
+  FROM nb_class GROUP BY smoothing, zfold
+)
