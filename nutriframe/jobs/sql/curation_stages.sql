@@ -206,3 +206,8 @@ nb_f1 AS (
          sum(tp) / sum(n_true) AS accuracy
   FROM nb_class GROUP BY smoothing, zfold
 )
+,
+sil_points AS (
+  SELECT fdc_id, category_groups_num AS g, protein, fats, carbohydrates FROM model_table
+),
+sil_group_sizes AS (SELECT g, count(*) AS n FROM sil_points GROUP BY g)
