@@ -236,3 +236,25 @@ class Curation:
         for c in text:
             cond = cond & (F.col(c) != F.lit("NA"))
         return df.where(cond).dropna()
+
+
+def positional_category_map(categories: DataFrame, codes, food_groups: DataFrame) -> DataFrame:
+    """Give the i-th distinct category (by appearance_rank) the i-th of ``codes``.
+
+    ``codes`` is a list of group codes or a DataFrame (position, code) with
+    positions 1..n.  A code list whose length differs from the number of
+    categories is rejected, since a positional map is meaningless then.
+    """
+    spark = categories.sparkSession
+    if not isinstance(codes, DataFrame):
+        codes = spark.createDataFrame([(i + 1, int(c)) for i, c in enumerate(codes)], "position bigint, code int")
+    n_categories, n_codes = categories.count(), codes.count()
+    if n_categories != n_codes:
+        raise ValueError(f"{n_codes} codes for {n_categories} categories")
+    names = dimension(food_groups.select("category_groups_num", "category_groups"))
+    mapped = categories.join(codes, categories["appearance_rank"] == codes["position"], "inner")
+    return mapped.select(
+        "branded_food_category", "appearance_rank", F.col("code").cast("int").alias("category_groups_num")
+    ).join(names, "category_groups_num", "left").select(
+        "branded_food_category", "appearance_rank", "category_groups_num", "category_groups"
+    )
