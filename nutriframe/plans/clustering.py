@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -30,9 +31,21 @@ SWEEP: dict[str, tuple[int, ...]] = {
 MAX_ITER = 25
 
 
-def fit_assign(rows: DataFrame, features: tuple[str, ...], k: int, seed: int = 42) -> DataFrame:
-    """fdc_id, cluster (0..k-1) and the coordinates of the cluster's centre."""
-    data = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.select("fdc_id", *features))
+def assembled(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """fdc_id, the feature columns and their vector, as k-means reads it."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.select("fdc_id", *features))
+
+
+def fit_assign(
+    rows: DataFrame, features: tuple[str, ...], k: int, seed: int = 42, data: DataFrame | None = None
+) -> DataFrame:
+    """fdc_id, cluster (0..k-1) and the coordinates of the cluster's centre.
+
+    ``data`` is ``assembled(rows, features)`` when the caller already holds
+    it (persisted for several fits).
+    """
+    if data is None:
+        data = assembled(rows, features)
     model = KMeans(k=k, maxIter=MAX_ITER, initMode="random", seed=seed, featuresCol="features").fit(data)
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
     table = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
@@ -53,14 +66,23 @@ def sweep_assignments(model_table: DataFrame, seed: int = 42, parallelism: int =
         model_table.select("fdc_id", *sorted({c for cols in FEATURE_SETS.values() for c in cols})), "cluster_input"
     )
     plan = [(name, k) for name, ks in SWEEP.items() for k in ks]
+    # k-means passes over its input once per iteration: each feature set is
+    # assembled once and kept (memory, spilling to disk) for all of its fits;
+    # a lost block is rebuilt from the written input.
+    inputs = {name: assembled(rows, cols).persist(StorageLevel.MEMORY_AND_DISK) for name, cols in FEATURE_SETS.items()}
 
     def run(item):
         name, k = item
-        labels = fit_assign(rows, FEATURE_SETS[name], k, seed).select("fdc_id", "cluster")
-        return labels.select(F.lit(name).alias("features"), F.lit(k).alias("k"), "*")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(run, plan))
+        labels = fit_assign(rows, FEATURE_SETS[name], k, seed, data=inputs[name]).select("fdc_id", "cluster")
+        # Written before the shared input is released.
+        return materialize(labels.select(F.lit(name).alias("features"), F.lit(k).alias("k"), "*"), "cluster_labels")
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            parts = list(pool.map(run, plan))
+    finally:
+        for data in inputs.values():
+            data.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
