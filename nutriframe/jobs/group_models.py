@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,8 +73,13 @@ def _best_flags(df: DataFrame, order: list[str]) -> DataFrame:
 def _tuning(spark: SparkSession, folder: str):
     rows = group_rows(spark, folder)
     nb = plan.bayes_tuning(rows).select(F.lit("naive_bayes").alias("family"), "setting", "mean_f1")
-    lr, lr_model, lr_data = _family_metrics(spark, rows, "logistic")
-    rf, rf_model, rf_data = _family_metrics(spark, rows, "forest")
+    # The two grid searches are independent jobs; submitting them together
+    # keeps the executors busy while each waits on its own small stages.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr_run = pool.submit(_family_metrics, spark, rows, "logistic")
+        rf_run = pool.submit(_family_metrics, spark, rows, "forest")
+        lr, lr_model, lr_data = lr_run.result()
+        rf, rf_model, rf_data = rf_run.result()
     table = nb.unionByName(lr.select(F.lit("logistic").alias("family"), "*")).unionByName(
         rf.select(F.lit("forest").alias("family"), "*")
     )
