@@ -46,6 +46,12 @@ def product_nutrient_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return _curation(spark, folder).pivot
 
 
+def nutrient_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data_source and market_country: products, and the share with a reading of each measure."""
+    c = _curation(spark, folder)
+    return plan.nutrient_coverage(c.release.branded_food, c.pivot)
+
+
 def branded_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Each branded product's description and publication date."""
     r = load_release(spark, folder)

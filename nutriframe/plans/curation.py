@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from nutriframe.functions.labels import calorie_class
 from nutriframe.functions.text import blank_if_null, strip_ingredient_labels
-from nutriframe.operators.nutrients import NUTRIENT_MEASURES, product_pivot, resolve_measure_ids
+from nutriframe.operators.nutrients import MEASURE_NAMES, NUTRIENT_MEASURES, product_pivot, resolve_measure_ids
 from nutriframe.operators.quantiles import exact_median
 from nutriframe.session import dimension, materialize
 from nutriframe.sources.release import Release
@@ -258,3 +258,23 @@ def positional_category_map(categories: DataFrame, codes, food_groups: DataFrame
     ).join(names, "category_groups_num", "left").select(
         "branded_food_category", "appearance_rank", "category_groups_num", "category_groups"
     )
+
+
+def nutrient_coverage(branded_food: DataFrame, pivot: DataFrame) -> DataFrame:
+    """Per data source and market, how many branded products carry a reading of each measure.
+
+    A product counts once per (data_source, market_country) however often
+    its row repeats.  A measure is covered when the product's averaged
+    reading is present (no measurement row, or a missing amount, is no
+    reading), so the shares show where later zero-filling stands in for
+    data the release does not have.  Both aggregations combine partially
+    before their shuffle, so a market holding most products costs no more
+    than the others.
+    """
+    products = branded_food.select("fdc_id", "data_source", "market_country").dropDuplicates()
+    joined = products.join(pivot.select("fdc_id", *MEASURE_NAMES), "fdc_id", "left")
+    n = F.count(F.lit(1))
+    return joined.groupBy("data_source", "market_country").agg(
+        n.alias("n_products"),
+        *[(F.count(m) / n).alias(f"share_{m}") for m in MEASURE_NAMES],
+    )
