@@ -140,7 +140,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, frame_bytes: int
             for page_id, url, payload, digest, size, kind, refers in batch.itertuples(index=False):
                 if writer is None:
                     name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}.warc.zst"
-                    writer = SeekableWriter(store.open_output_stream(f"{root}/{name}"), frame_bytes)
+                    writer = SeekableWriter(store.open_output_stream(f"{root}/{name}", compression=None), frame_bytes)
                 record = _record(page_id, url, kind, refers, digest, size, b"" if kind == "revisit" else payload, date)
                 waiting.append((page_id, kind, *writer.add(record), len(record)))
                 if len(writer.buffer) >= frame_bytes:
@@ -185,7 +185,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 with store.open_input_file(path) as stream:
                     for at, size, places in zip(rows["frame_at"], rows["frame_bytes"], rows["places"], strict=True):
                         stream.seek(at)
-                        frame = unpack.decompressobj().decompress(stream.read(size))
+                        frame = unpack.decompress(stream.read(size))
                         spots = sorted((p["record_at"], p["record_bytes"]) for p in places)
                         out = pd.DataFrame([_parse(frame[a : a + n]) for a, n in spots], columns=names)
                         yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
