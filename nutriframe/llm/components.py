@@ -38,4 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    return materialize(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots), "components")

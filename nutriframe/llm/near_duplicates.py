@@ -8,13 +8,13 @@
    which they differ; pairs that are clearly too different end here.
 4. The others are confirmed on the full sets, best estimates first.  Once a document is linked, its pairs
    within the same component need no check.
+5. A second search, with more hubs, covers the buckets that still hold several components.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,10 @@ from nutriframe.llm.word_hashes import hash_words, mix, shingle_hashes
 from nutriframe.session import dimension, materialize
 
 _SAMPLES, _BANDS, _ROWS, _BITS = 512, 32, 4, 1024
-_HUBS = 4
 #: Estimated similarity may fall short of the true one by 3.5 standard deviations.
 _SLACK = 3.5 * (0.75 * 0.25 / _SAMPLES) ** 0.5
-#: Pairs checked for each document in each round; the last round takes all that are left.
-_ROUNDS = (1, 4, None)
+#: Hubs of each bucket, and pairs checked for each document (None: all), by round; a change of hubs starts a search.
+_ROUNDS = ((1, 1), (1, None), (4, None))
 _MEMBERS = 2_000
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32) | np.uint32(1)
@@ -88,24 +87,24 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(sign, SIGNATURE)
 
 
-def _hub_pairs(originals: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents with a hub of a common bucket, and their estimated similarity."""
-    rows = originals.select(F.explode("bands").alias("bucket"), "doc_id")
+def _hub_pairs(originals: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents with a hub of a common bucket but another group, and their estimated similarity."""
+    rows = originals.select(F.explode("bands").alias("bucket"), "doc_id", "group")
     # The smallest id after flipping random bits is a random member; flipping them back names it.
-    masks = [F.xxhash64("bucket", F.lit(i)) for i in range(_HUBS)]
+    masks = [F.xxhash64("bucket", F.lit(hubs + i)) for i in range(hubs)]
     picks = [F.min(F.col("doc_id").bitwiseXOR(mask)).alias(f"pick{i}") for i, mask in enumerate(masks)]
-    hubs = rows.groupBy("bucket").agg(F.count("*").alias("n"), *picks).where("n > 1")
-    hubs = hubs.select("bucket", F.array_distinct(F.array(*[F.col(f"pick{i}").bitwiseXOR(mask) for i, mask in enumerate(masks)])).alias("hubs"))
-    pairs = rows.join(hubs, "bucket").select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b")).where("a != b").distinct()
-    side = lambda name: originals.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), *picks).where("low != high")
+    named = mixed.select("bucket", F.array_distinct(F.array(*[F.col(f"pick{i}").bitwiseXOR(mask) for i, mask in enumerate(masks)])).alias("hubs"))
+    pairs = rows.join(named, "bucket").select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b")).where("a != b").distinct()
+    side = lambda name: originals.select(*[F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in ("doc_id", "group", "n_shingles", "sketch")])
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where("group_a != group_b")
 
     @F.pandas_udf("double")
     def estimate(one: pd.Series, other: pd.Series) -> pd.Series:
         table = lambda column: np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
         return pd.Series(sketch_similarity(table(one), table(other)) if len(one) else np.zeros(0))
 
-    fits = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    fits = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
     return both.where(fits).select("a", "b", estimate("sketch_a", "sketch_b").alias("estimate")).where(F.col("estimate") >= percent / 100 - _SLACK)
 
 
@@ -159,23 +158,21 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_words
     filled = signed.where("n_shingles > 0")
     originals = filled.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "bands", "sketch"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
     originals = materialize(originals.select("doc_id", "s.*", "digest"), "originals")
-    pairs = materialize(_hub_pairs(originals, percent), "pairs")
-    links, groups = None, None
-    for most in _ROUNDS:
-        open_pairs = pairs
-        if groups is not None:
-            name = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
-            open_pairs = pairs.join(name("a"), "a", "left").join(name("b"), "b", "left")
-            open_pairs = open_pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
+    grouped, links, pairs, searched = originals.withColumn("group", F.col("doc_id")), None, None, None
+    for hubs, most in _ROUNDS:
+        if hubs != searched:
+            pairs, searched = materialize(_hub_pairs(grouped, hubs, percent), "pairs"), hubs
+        group = lambda side: grouped.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"))
+        apart = pairs.join(group("a"), "a").join(group("b"), "b").where("group_a != group_b")
         if most:
             best = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
-            open_pairs = open_pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
-        found = _confirmed(documents, materialize(open_pairs.select("a", "b"), "open_pairs"), shingle_words, percent)
-        links = materialize(found if links is None else reduce(DataFrame.unionByName, [links, found]), "links")
-        groups = materialize(connected_components(links), "groups")
+            apart = apart.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+        found = _confirmed(documents, materialize(apart.select("a", "b"), "open_pairs"), shingle_words, percent)
+        groups = connected_components(found if links is None else links.unionByName(found))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    classes = originals.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    classes = classes.select("digest", F.coalesce("component", "doc_id").alias("group"))
+        groups = groups.withColumnRenamed("node", "doc_id")
+        grouped = materialize(originals.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")).drop("component"), "grouped")
+    classes = grouped.select("digest", "group")
     named = signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).join(classes, "digest", "left")
     component = F.coalesce("group", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

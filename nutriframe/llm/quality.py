@@ -141,7 +141,7 @@ def fit_quality(texts: Sequence[str | None], good: Sequence[int]) -> QualityMode
     return fitted
 
 
-def train_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 50_000) -> QualityModel:
+def train_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 3000, max_chars: int = 50_000) -> QualityModel:
     """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters.
 
     ``labels`` holds doc_id and quality; the rows are chosen by a hash of doc_id, so the same tables

@@ -175,7 +175,7 @@ def fit_toxicity(texts: Sequence[str | None], toxic: Sequence[int], steps: int =
     return ToxicityModel({w: float(x) for w, x in zip(chosen, weight, strict=True)}, float(base))
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 8000, max_chars: int = 50_000) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 5000, max_chars: int = 50_000) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents of at most ``max_chars`` characters.
 
     ``labels`` holds doc_id and toxic; the rows are chosen by a hash of doc_id.

@@ -17,7 +17,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
