@@ -163,10 +163,16 @@ def fit_secrets(texts: Sequence[str | None]) -> crf.ChainModel:
 
 
 def train_secrets(documents: DataFrame, max_rows: int = 2000, max_chars: int = 20_000) -> crf.ChainModel:
-    """Fit on at most ``max_rows`` documents with digits, of at most ``max_chars`` characters each."""
-    rows = documents.select("text").where((F.length("text") <= max_chars) & F.col("text").rlike("[0-9]{2}"))
-    sample = rows.orderBy(F.xxhash64("text"), "text").limit(max_rows).collect()
-    return fit_secrets([r["text"] for r in sample])
+    """Fit on at most ``max_rows`` documents with digits, of at most ``max_chars`` characters each.
+
+    They are those with the smallest hashes of doc_id.  The cut-off is found on the hashes alone, so only
+    the chosen texts are collected.
+    """
+    useful = documents.where((F.length("text") <= max_chars) & F.col("text").rlike("[0-9]{2}") & F.col("doc_id").isNotNull())
+    keyed = useful.select(F.xxhash64("doc_id").alias("key"), "text")
+    last = keyed.select("key").orderBy("key").limit(max_rows).agg(F.max("key").alias("key")).first()["key"]
+    sample = keyed.where(F.col("key") <= last).limit(max_rows).collect() if last is not None else []
+    return fit_secrets([r["text"] for r in sorted(sample)])
 
 
 def find_spans(model: crf.ChainModel, texts: Sequence[str | None]) -> list[list[Span]]:
