@@ -30,7 +30,7 @@ _SAMPLES, _BANDS, _ROWS, _BITS = 512, 32, 4, 1024
 _SLACK = 3.5 * (0.75 * 0.25 / _SAMPLES) ** 0.5
 #: Hubs of each bucket, and pairs checked for each document (None: all), by round; a change of hubs starts a search.
 _ROUNDS = ((1, 1), (1, None), (4, None))
-_MEMBERS = 2_000
+_MEMBERS = 500
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32) | np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32)
