@@ -15,33 +15,39 @@ from nutriframe.llm.near_duplicates import near_duplicate_groups
 from nutriframe.llm.packing import pack_documents
 from nutriframe.llm.quality import quality_score, train_quality
 from nutriframe.llm.secret_scan import redacted, train_secrets
+from nutriframe.llm.text_batches import use_small_batches
 from nutriframe.session import dimension, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose quality score is at least 0.3."""
+    use_small_batches(spark)
     return docs.where(quality_score(train_quality(docs, table(spark, folder, "labels"))) >= 0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
+    use_small_batches(spark)
     copies = materialize(near_duplicate_groups(docs).where("not kept").select("doc_id"), "copies")
     return docs.join(dimension(copies, 2_000_000), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold at least half of a benchmark item."""
+    use_small_batches(spark)
     return docs.where(F.size(benchmark_hits(table(spark, folder, "benchmark"))) == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts and count the characters anew."""
+    use_small_batches(spark)
     clean = docs.withColumn("text", redacted(train_secrets(docs)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens; one row per piece, with its ids."""
+    use_small_batches(spark)
     return pack_documents(docs, default_ranks())
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nutriframe.llm.text_batches import text_slices
 from nutriframe.llm.word_hashes import hash_words, shingle_hashes
 
 _MULTIPLIER = 0x100000001B3
@@ -158,9 +159,7 @@ def _search_column(item_ids: list, texts: list[str], text: str, coverage: float,
 
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            values, out = batch.tolist(), []
-            for i in range(0, len(values), 500):
-                out += index.search(values[i : i + 500], seed, coverage)
+            out = [hits for part in text_slices(batch.tolist()) for hits in index.search(part, seed, coverage)]
             yield pd.Series(out, dtype=object)
 
     return F.pandas_udf(search, "array<struct<item_id:bigint,words:bigint,coverage:double>>")(F.col(text))

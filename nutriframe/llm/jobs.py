@@ -14,6 +14,7 @@ from nutriframe.llm.near_duplicates import near_duplicate_groups
 from nutriframe.llm.packing import pack_documents
 from nutriframe.llm.quality import quality_score, train_quality
 from nutriframe.llm.secret_scan import KINDS, secret_spans, train_secrets
+from nutriframe.llm.text_batches import use_small_batches
 from nutriframe.llm.toxicity import toxicity_score, train_toxicity
 from nutriframe.llm.training_rows import held_out
 from nutriframe.llm.url_filter import Rule, judge_urls
@@ -29,6 +30,8 @@ CRAWL_RULES = (
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables; its texts reach Python workers in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriframe.llm.components import connected_components
+from nutriframe.llm.text_batches import text_slices
 from nutriframe.llm.word_hashes import hash_words, mix, shingle_hashes
 from nutriframe.session import dimension, materialize
 
@@ -38,9 +39,10 @@ SIGNATURE = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint
 
 
 def _shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
-    words, offsets = hash_words(texts)
-    for start, end in zip(offsets, offsets[1:]):
-        yield np.unique(shingle_hashes(words[start:end], size))
+    for part in text_slices(texts):
+        words, offsets = hash_words(part)
+        for start, end in zip(offsets, offsets[1:]):
+            yield np.unique(shingle_hashes(words[start:end], size))
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:

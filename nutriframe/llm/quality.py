@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe.llm import crf
+from nutriframe.llm.text_batches import text_slices
 from nutriframe.llm.training_rows import labelled_sample
 
 GOOD, BAD = 0, 1
@@ -157,8 +158,7 @@ def quality_score(model: QualityModel, text: str = "text") -> Column:
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            values = batch.tolist()
-            parts = [shared.score(values[i : i + 500]) for i in range(0, len(values), 500)]
+            parts = [shared.score(part) for part in text_slices(batch.tolist())]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return F.pandas_udf(score, "double")(F.col(text))

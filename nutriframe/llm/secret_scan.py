@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nutriframe.llm import crf
+from nutriframe.llm.text_batches import text_slices
 
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -214,9 +215,7 @@ def secret_spans(model: crf.ChainModel, text: str = "text") -> Column:
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            values, out = batch.tolist(), []
-            for i in range(0, len(values), 500):
-                out += find_spans(shared, values[i : i + 500])
+            out = [spans for part in text_slices(batch.tolist()) for spans in find_spans(shared, part)]
             yield pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in spans] for spans in out], dtype=object)
 
     return F.pandas_udf(scan, "array<struct<start:bigint,end:bigint,kind:string>>")(F.col(text))
@@ -238,10 +237,7 @@ def redacted(model: crf.ChainModel, text: str = "text", mark: str = "[SECRET]")
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            values, out = batch.tolist(), []
-            for i in range(0, len(values), 500):
-                part = values[i : i + 500]
-                out += map(clean, part, find_spans(shared, part))
+            out = [text for part in text_slices(batch.tolist()) for text in map(clean, part, find_spans(shared, part))]
             yield pd.Series(out, dtype=object)
 
     return F.pandas_udf(scan, "string")(F.col(text))
