@@ -43,4 +43,5 @@ def group_silhouette_squared(spark: SparkSession, folder: str) -> DataFrame:
 def group_silhouette_manhattan(spark: SparkSession, folder: str) -> DataFrame:
     """Manhattan silhouette of the food groups in macronutrient space."""
     pts = plan.group_labelling(_model_table(spark, folder))
-    return manhattan_silhouette(pts, GROUP_FEATURES, 8).select("n_rows", "n_groups", "silhouette")
+    n_groups = (pts.agg(F.max("cluster")).first()[0] or 0) + 1
+    return manhattan_silhouette(pts, GROUP_FEATURES, n_groups).select("n_rows", "n_groups", "silhouette")

@@ -71,7 +71,10 @@ def nutrient_means(food_nutrient: DataFrame) -> DataFrame:
     missing.
     """
     return (
-        food_nutrient.groupBy("fdc_id", "nutrient_id")
+        # Dealing rows by the pair first lets the distinct count run without a second shuffle.
+        food_nutrient.select("fdc_id", "nutrient_id", "id", "amount")
+        .repartition("fdc_id", "nutrient_id")
+        .groupBy("fdc_id", "nutrient_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("id").alias("n_ids"),
@@ -91,7 +94,10 @@ def nutrient_means(food_nutrient: DataFrame) -> DataFrame:
 def repeated_measurements(food_nutrient: DataFrame) -> DataFrame:
     """Product-nutrient pairs measured more than once, with the spread of amounts."""
     return (
-        food_nutrient.groupBy("fdc_id", "nutrient_id")
+        # Dealing rows by the pair first lets the distinct count run without a second shuffle.
+        food_nutrient.select("fdc_id", "nutrient_id", "id", "amount")
+        .repartition("fdc_id", "nutrient_id")
+        .groupBy("fdc_id", "nutrient_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("id").alias("n_ids"),

@@ -125,7 +125,8 @@ def manhattan_silhouette(points: DataFrame, features: Sequence[str], n_clusters:
         )
         for c in ks
     ]
-    lookup = table.select("scheme", "j", "v", *dist)
+    # A value such as 0 may belong to most products; a table of few distinct values is sent to them instead.
+    lookup = dimension(materialize(table.select("scheme", "j", "v", *dist), "manhattan_distances"), 300_000)
     per_point = (
         long.join(lookup, ["scheme", "j", "v"])
         .groupBy("scheme", "fdc_id", "cluster")

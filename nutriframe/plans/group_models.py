@@ -101,14 +101,18 @@ def bayes_tuning(rows: DataFrame, smoothings=SMOOTHINGS, seed: int = 42) -> Data
 
 
 def _stages(estimator) -> list:
-    indexer = StringIndexer(inputCol="label_text", outputCol="label_index", stringOrderType="alphabetAsc", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=list(GROUP_FEATURES), outputCol="features")
-    return [indexer, assembler, estimator]
+    return [VectorAssembler(inputCols=list(GROUP_FEATURES), outputCol="features"), estimator]
 
 
-def _prepared(rows: DataFrame, seed: int) -> DataFrame:
+def _prepared(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Rows with their label's index among all labels and a fold from 0 without gaps; the number of folds."""
     # Codes are zero-padded so text order equals numeric order.
-    return assign_folds(rows, N_FOLDS, seed).withColumn("label_text", F.lpad(F.col("label").cast("string"), 6, "0"))
+    folded = assign_folds(rows, N_FOLDS, seed).withColumn("label_text", F.lpad(F.col("label").cast("string"), 6, "0"))
+    filled = sorted(r["fold"] for r in folded.select("fold").distinct().collect())
+    place = F.array_position(F.array(*[F.lit(f) for f in filled]), F.col("fold")) - 1
+    folded = folded.withColumn("fold", place.cast("int"))
+    indexer = StringIndexer(inputCol="label_text", outputCol="label_index", stringOrderType="alphabetAsc")
+    return indexer.fit(folded).transform(folded), len(filled)
 
 
 def _estimator(family: str):
@@ -128,13 +132,14 @@ def _estimator(family: str):
 def cross_validate(rows: DataFrame, family: str, seed: int = 42, parallelism: int = 4):
     """Five-fold grid search of one family; returns (metrics rows, fitted CrossValidatorModel)."""
     est, grid, names = _estimator(family)
-    data = materialize(_prepared(rows, seed), f"{family}_cv_input")
+    prepared, n_folds = _prepared(rows, seed)
+    data = materialize(prepared, f"{family}_cv_input")
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction", metricName="f1")
     cv = CrossValidator(
         estimator=Pipeline(stages=_stages(est)),
         estimatorParamMaps=grid,
         evaluator=evaluator,
-        numFolds=N_FOLDS,
+        numFolds=n_folds,
         foldCol="fold",
         parallelism=parallelism,
     )
@@ -145,7 +150,7 @@ def cross_validate(rows: DataFrame, family: str, seed: int = 42, parallelism: in
 
 def decoded_predictions(model: PipelineModel, data: DataFrame) -> DataFrame:
     """Predictions of a fitted pipeline as group codes."""
-    labels = model.stages[0].labels
+    labels = data.schema["label_index"].metadata["ml_attr"]["vals"]
     out = model.transform(data)
     back = IndexToString(inputCol="prediction", outputCol="_code", labels=labels)
     return back.transform(out).select("fdc_id", "label", F.col("_code").cast("int").alias("predicted"))

@@ -69,3 +69,12 @@ def dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def remove_work(spark: SparkSession) -> None:
+    """Delete all intermediate tables that this application has written to the shared folder.
+
+    Call it when no result is read any more: tables returned by jobs may still scan those files.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/nutriframe/{spark.sparkContext.applicationId}")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

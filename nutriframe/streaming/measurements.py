@@ -5,15 +5,13 @@ come late).  This stream keeps, per (fdc_id, nutrient_id), the row count,
 the sum of amounts and the count of missing amounts in Spark's state store,
 and emits the mean with the same rule as the batch job: one missing amount
 makes the mean missing.  Only the (small) per-pair state is kept, never the
-rows; a checkpoint location on shared storage makes the stream restartable
-after executor or driver loss.
+rows.  The caller chooses the sink and starts the query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from nutriframe.operators.nutrients import mean_keeping_missing
 from nutriframe.sources.release import FOOD_NUTRIENT_SCHEMA
@@ -41,18 +39,3 @@ def running_means(measurements: DataFrame) -> DataFrame:
         "n_rows",
         mean_keeping_missing(F.col("_sum"), F.col("_nulls"), F.col("n_rows")).alias("mean_amount"),
     )
-
-
-def start_running_means(
-    spark: SparkSession, source: str, checkpoint: str, sink_table: str, trigger_seconds: int = 60
-) -> StreamingQuery:
-    """Start the stream; each trigger writes the changed pairs to an in-session table ``sink_table``."""
-    return (
-        running_means(measurement_stream(spark, source))
-        .writeStream.outputMode("update")
-        .format("memory")
-        .queryName(sink_table)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{trigger_seconds} seconds")
-        .start()
-    )
