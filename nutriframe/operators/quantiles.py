@@ -4,73 +4,52 @@ Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer, and a global window or ``orderBy().limit(m)`` funnels
 rows through one task.  Neither holds at catalogue scale.  Here an exact
 rank is found by bracketing: a mergeable sketch (``percentile_approx``)
-gives values just below and above the wanted rank, one aggregation pass
-counts the rows below and inside that bracket, and only the rows inside the
-bracket (a tiny, bounded share) are ranked exactly.  A bracket that is still
-too large is narrowed again the same way; a bracket holding a single
-repeated value answers at once, so a value shared by a third of all rows
-costs nothing extra.
+gives values just below and above the wanted rank, and one aggregation pass
+counts the rows around them.  The bracket is narrowed the same way until it
+is a single value whose counts enclose the rank.  A value shared by a third
+of all rows costs nothing extra.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows ranked exactly in one pass; above it the column is
-# bracketed first.
-EXACT_LIMIT = 200_000
 SKETCH_ACCURACY = 10_000
 
 
-def _exact_select(x: DataFrame, ranks: Sequence[int]) -> dict[int, float]:
-    """Values at 1-based ``ranks`` of column ``x``; ``x`` holds a bounded number of rows."""
-    counts = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("upto", F.sum("c").over(running)).withColumn("before", F.col("upto") - F.col("c"))
-    cond = reduce(lambda a, b: a | b, [(F.col("before") < r) & (F.col("upto") >= r) for r in ranks])
-    rows = cum.where(cond).select("x", "before", "upto").collect()
-    out: dict[int, float] = {}
-    for r in ranks:
-        for row in rows:
-            if row["before"] < r <= row["upto"]:
-                out[r] = row["x"]
-                break
-    return out
+def _select(x: DataFrame, ranks: Sequence[int], n: int) -> dict[int, float]:
+    """Values at 1-based ``ranks`` of the ``n`` rows of column ``x``.
 
-
-def _select(x: DataFrame, ranks: list[int], n: int, accuracy: int, depth: int) -> dict[int, float]:
-    if n <= EXACT_LIMIT or depth >= 6:
-        return _exact_select(x, ranks)
-    slack = 2.0 * n / accuracy + 1.0
-    probs: list[float] = []
-    for r in ranks:
-        probs += [max(0.0, (r - slack) / n), min(1.0, (r + slack) / n)]
-    bounds = x.agg(F.percentile_approx("x", probs, accuracy).alias("b")).first()["b"]
-    aggs = []
-    for i in range(len(ranks)):
-        lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        aggs += [
-            F.count_if(F.col("x") < F.lit(lo)).alias(f"below{i}"),
-            F.count_if(F.col("x").between(F.lit(lo), F.lit(hi))).alias(f"inside{i}"),
-        ]
-    counts = x.agg(*aggs).first()
+    The sketch may be off by ``n / SKETCH_ACCURACY`` ranks, so each rank is enclosed by two values that
+    lie twice as far away; for few rows they are one value.  The counts are exact: whatever the sketch
+    says, the rank lies below, at, between or above its two values, and the search goes on there with
+    fewer rows.
+    """
+    slack = 2 * n // SKETCH_ACCURACY
+    shares = [(min(max(r + side, 1), n) - 0.5) / n for r in ranks for side in (-slack, slack)]
+    bounds = x.agg(F.percentile_approx("x", shares, SKETCH_ACCURACY).alias("b")).first()["b"]
+    counted = [count for b in bounds for count in (F.count_if(F.col("x") < F.lit(b)), F.count_if(F.col("x") <= F.lit(b)))]
+    counts = x.agg(*[c.alias(f"c{i}") for i, c in enumerate(counted)]).first()
     out: dict[int, float] = {}
     for i, r in enumerate(ranks):
-        lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        below, inside = counts[f"below{i}"], counts[f"inside{i}"]
-        if below < r <= below + inside:
-            if lo == hi:
-                out[r] = lo
-            else:
-                inner = x.where(F.col("x").between(F.lit(lo), F.lit(hi)))
-                local = r - below
-                out[r] = _select(inner, [local], inside, accuracy, depth + 1)[local]
+        low, high = bounds[2 * i : 2 * i + 2]
+        below_low, to_low, below_high, to_high = counts[4 * i : 4 * i + 4]
+        if below_low < r <= to_low:
+            out[r] = low
+            continue
+        if below_high < r <= to_high:
+            out[r] = high
+            continue
+        if r <= below_low:
+            rest, before, size = x.where(F.col("x") < F.lit(low)), 0, below_low
+        elif r > to_high:
+            rest, before, size = x.where(F.col("x") > F.lit(high)), to_high, n - to_high
         else:
-            out[r] = _select(x, [r], n, accuracy * 10, depth + 1)[r]
+            rest, before, size = x.where((F.col("x") > F.lit(low)) & (F.col("x") < F.lit(high))), to_low, below_high - to_low
+        out[r] = _select(rest, [r - before], size)[r - before]
     return out
 
 
@@ -89,7 +68,7 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int], n: int |
             raise ValueError(f"rank {r} outside 1..{n}")
     if not wanted:
         return {}
-    return _select(x, wanted, n, SKETCH_ACCURACY, 0)
+    return _select(x, wanted, n)
 
 
 def value_at_half_rank(stats: dict[int, float], rank2: int) -> float:

@@ -80,7 +80,7 @@ def test_histogram_example(spark):
 def test_order_statistics_with_heavy_repeats(spark, monkeypatch):
     import nutriframe.operators.quantiles as q
 
-    monkeypatch.setattr(q, "EXACT_LIMIT", 50)  # force the bracketing path on a small table
+    monkeypatch.setattr(q, "SKETCH_ACCURACY", 50)  # a coarse sketch needs several brackets
     rng = random.Random(5)
     values = [7.0] * 400 + [rng.uniform(-50, 50) for _ in range(600)] + [None] * 20
     df = spark.createDataFrame([(v,) for v in values], "x double")
