@@ -8,7 +8,9 @@
    which they differ; pairs that are clearly too different end here.
 4. The others are confirmed on the full sets, best estimates first.  Once a document is linked, its pairs
    within the same component need no check.
-5. A second search, with more hubs, covers the buckets that still hold several components.
+5. Some buckets still hold several components: a document may be like a few members and unlike every
+   hub.  There the sketches of all documents outside the bucket's largest component are compared with
+   those of all its members, in blocks, so no link between documents of a common bucket is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +30,17 @@ from nutriframe.llm.word_hashes import hash_words, mix, shingle_hashes
 from nutriframe.session import dimension, materialize
 
 _SAMPLES, _BANDS, _ROWS, _BITS = 512, 32, 4, 1024
-#: Estimated similarity may fall short of the true one by 3.5 standard deviations.
-_SLACK = 3.5 * (0.75 * 0.25 / _SAMPLES) ** 0.5
-#: Hubs of each bucket, and pairs checked for each document (None: all), by round; a change of hubs starts a search.
-_ROUNDS = ((1, 1), (1, None), (4, None))
+#: Estimated similarity may fall short of the true one by 3.5 standard deviations.  At a similarity of 0.75
+#: the samples vary, and so do the bits on which the half of them that differ fall.
+_DIFFER = 2 * _SAMPLES * 0.25
+_FOLDING = (_BITS / 4 * (np.exp(4 * _DIFFER / _BITS) - 1) - _DIFFER) / (2 * _SAMPLES) ** 2
+_SLACK = 3.5 * float(0.75 * 0.25 / _SAMPLES + _FOLDING) ** 0.5
+#: Hubs of each bucket (None: all members), and pairs checked for each document (None: all), by round; a
+#: change of hubs starts a search.
+_ROUNDS = ((1, 1), (1, None), (4, None), (None, 1), (None, None))
 _MEMBERS = 500
+#: Rows of each side of a block of sketches.
+_BLOCK = 512
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32) | np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32)
@@ -110,6 +119,48 @@ def _hub_pairs(originals: DataFrame, hubs: int, percent: int) -> DataFrame:
     return both.where(fits).select("a", "b", estimate("sketch_a", "sketch_b").alias("estimate")).where(F.col("estimate") >= percent / 100 - _SLACK)
 
 
+def _block_pairs(originals: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket whose sketches are alike, a outside the bucket's largest group and b in another group than a.
+
+    A bucket is cut into blocks of about ``_BLOCK`` documents on either side, so its size is no limit.
+    Only pairs that pass leave a block.
+    """
+    rows = originals.select(F.explode("bands").alias("bucket"), "doc_id", "group")
+    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
+    mixed = sizes.agg(F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("n_outer"), F.max_by("group", F.struct("n", "group")).alias("main"))
+    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
+    mixed = materialize(mixed.where("n_outer > 0").select("bucket", "main", blocks("n").alias("columns"), blocks("n_outer").alias("lines")), "mixed_buckets")
+    met = rows.join(dimension(mixed, 1_000_000), "bucket").join(originals.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    member = F.struct("doc_id", "group", "n_shingles", "sketch", (F.col("group") != F.col("main")).alias("outer"), "asks")
+    asking = met.where("group != main").select("*", F.lit(True).alias("asks"), place("lines").alias("line"), every("columns").alias("column"))
+    asked = met.select("*", F.lit(False).alias("asks"), every("lines").alias("line"), place("columns").alias("column"))
+    block = asking.unionByName(asked).groupBy("bucket", "line", "column").agg(F.collect_list(member).alias("members"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            offsets, rows = members.offsets.to_numpy(), members.values
+            ids, groups, sizes, outer, asks = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "group", "n_shingles", "outer", "asks"))
+            sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            for start, end in zip(offsets, offsets[1:]):
+                at = np.arange(start, end)
+                others = at[~asks[start:end]]
+                for one in at[asks[start:end]]:
+                    # Two documents outside the largest group meet twice; the larger id asks.
+                    fits = (groups[others] != groups[one]) & (~outer[others] | (ids[others] < ids[one]))
+                    fits &= 100 * np.minimum(sizes[others], sizes[one]) >= percent * np.maximum(sizes[others], sizes[one])
+                    near = others[fits]
+                    alike = sketch_similarity(sketches[near], sketches[one])
+                    good = alike >= percent / 100 - _SLACK
+                    found.append((np.full(good.sum(), ids[one]), ids[near[good]], alike[good]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["a", "b", "estimate"])
+
+    return block.select("members").mapInArrow(compare, "a bigint, b bigint, estimate double").distinct()
+
+
 def _confirmed(documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
@@ -163,7 +214,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_words
     grouped, links, pairs, searched = originals.withColumn("group", F.col("doc_id")), None, None, None
     for hubs, most in _ROUNDS:
         if hubs != searched:
-            pairs, searched = materialize(_hub_pairs(grouped, hubs, percent), "pairs"), hubs
+            pairs, searched = materialize(_hub_pairs(grouped, hubs, percent) if hubs else _block_pairs(grouped, percent), "pairs"), hubs
         group = lambda side: grouped.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"))
         apart = pairs.join(group("a"), "a").join(group("b"), "b").where("group_a != group_b")
         if most:

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nutriframe.llm import chat_format, secret_scan, url_filter, warc
+from nutriframe.llm import chat_format, near_duplicates, secret_scan, url_filter, warc
 from nutriframe.llm.components import connected_components
 from nutriframe.llm.decontamination import benchmark_hits
 from nutriframe.llm.embedding_links import embedding_groups
@@ -45,7 +45,11 @@ def test_components_of_a_path_a_star_and_repeated_links(spark):
     assert got == dict.fromkeys(range(21), 0) | dict.fromkeys(range(100, 120), 100)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("search", ["hubs and blocks", "small blocks only"])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, search):
+    if search == "small blocks only":
+        monkeypatch.setattr(near_duplicates, "_ROUNDS", ((None, 1), (None, None)))
+        monkeypatch.setattr(near_duplicates, "_BLOCK", 3)
     rng = random.Random(5)
     texts = [None, "", " \t", "one two", "One  two", "x " * 5000]
     for _ in range(12):
