@@ -35,9 +35,9 @@ _SAMPLES, _BANDS, _ROWS, _BITS = 512, 32, 4, 1024
 _DIFFER = 2 * _SAMPLES * 0.25
 _FOLDING = (_BITS / 4 * (np.exp(4 * _DIFFER / _BITS) - 1) - _DIFFER) / (2 * _SAMPLES) ** 2
 _SLACK = 3.5 * float(0.75 * 0.25 / _SAMPLES + _FOLDING) ** 0.5
-#: Hubs of each bucket (None: all members), and pairs checked for each document (None: all), by round; a
+#: Hubs of each bucket (0: all members), and pairs checked for each document (None: all), by round; a
 #: change of hubs starts a search.
-_ROUNDS = ((1, 1), (1, None), (4, None), (None, 1), (None, None))
+_ROUNDS = ((1, 1), (1, None), (4, None), (0, 1), (0, None))
 _MEMBERS = 500
 #: Rows of each side of a block of sketches.
 _BLOCK = 512

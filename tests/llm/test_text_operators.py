@@ -48,7 +48,7 @@ def test_components_of_a_path_a_star_and_repeated_links(spark):
 @pytest.mark.parametrize("search", ["hubs and blocks", "small blocks only"])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, search):
     if search == "small blocks only":
-        monkeypatch.setattr(near_duplicates, "_ROUNDS", ((None, 1), (None, None)))
+        monkeypatch.setattr(near_duplicates, "_ROUNDS", ((0, 1), (0, None)))
         monkeypatch.setattr(near_duplicates, "_BLOCK", 3)
     rng = random.Random(5)
     texts = [None, "", " \t", "one two", "One  two", "x " * 5000]
