@@ -49,6 +49,8 @@ def _select(x: DataFrame, ranks: Sequence[int], n: int) -> dict[int, float]:
             rest, before, size = x.where(F.col("x") > F.lit(high)), to_high, n - to_high
         else:
             rest, before, size = x.where((F.col("x") > F.lit(low)) & (F.col("x") < F.lit(high))), to_low, below_high - to_low
+        if size == n:
+            raise ValueError("the sketch holds doubles: whole numbers must be below 2**53")
         out[r] = _select(rest, [r - before], size)[r - before]
     return out
 
@@ -56,7 +58,7 @@ def _select(x: DataFrame, ranks: Sequence[int], n: int) -> dict[int, float]:
 def order_statistics(df: DataFrame, column: str, ranks: Sequence[int], n: int | None = None) -> dict[int, float]:
     """Exact values at the 1-based ``ranks`` of ``column`` sorted ascending.
 
-    Missing values are ignored; repeats count.  ``n`` may be passed when the
+    Missing values are ignored; repeats count.  Whole numbers must be below 2**53.  ``n`` may be passed when the
     non-missing count is already known.
     """
     x = df.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
