@@ -10,7 +10,8 @@
    within the same component need no check.
 5. Some buckets still hold several components: a document may be like a few members and unlike every
    hub.  There the sketches of all documents outside the bucket's largest component are compared with
-   those of all its members, in blocks, so no link between documents of a common bucket is lost.
+   those of all its members, in blocks.  A link can then be missed only by chance: at a similarity of
+   exactly 0.75, about 5 pairs in a million share no bucket and 2 in 10,000 have too low an estimate.
 """
 
 from __future__ import annotations
