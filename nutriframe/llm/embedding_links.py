@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by NN-descent.
 
-Every vector keeps a list of its nearest neighbours so far.  Lists start from windows over the vectors
-sorted by random projections, and improve because a neighbour of a neighbour is likely to be near: all
-vectors send themselves to their neighbours, where those that meet are compared.  Links are the pairs that
-reach the threshold.  A list full of links may be too short, so it grows to the vector's whole component,
-which is compared block by block to count links.  An audit compares sampled vectors with all others; while
-it finds a link that the graph lacks, the search goes on.
+Equal vectors are searched as one.  Every vector keeps lists of its nearest neighbours so far, linked and
+unlinked ones apart, so that a crowd of close copies never hides what lies beside it.  Lists start from
+windows over the vectors sorted by random projections, and improve because a neighbour of a neighbour is
+likely to be near: the neighbours of a vector meet there and are compared.  Whatever is compared also joins
+all groups whose vectors reach the threshold, however long the lists are.
+
+An audit compares sampled vectors with all others; while it finds a link between two groups, the search
+goes on.  Links are counted by comparing the vectors of a group block by block.
 """
 
 from __future__ import annotations
@@ -20,9 +22,13 @@ from pyspark.sql import functions as F
 from nutriframe.llm.components import connected_components
 from nutriframe.session import materialize
 
-_NEAREST, _WINDOW, _TABLES = 5, 256, 2
+_NEAREST, _WINDOW, _TABLES = 3, 256, 2
+_AUDITED = 200
 _BLOCK = 1_000
 _EDGES = "a bigint, b bigint, cosine double"
+#: Rows without a cosine join two vectors of one group, which may be linked through others.
+_JOINS = "cosine is null or isnan(cosine)"
+_PAIRS = "cosine is not null and not isnan(cosine)"
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -59,49 +65,81 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where("unit is not null")
 
 
-def _nearest(cosines: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's largest entries, the diagonal excluded."""
-    np.fill_diagonal(cosines, -2)
-    most = min(most, len(cosines) - 1)
-    columns = np.argpartition(-cosines, most - 1, axis=1)[:, :most] if most else np.zeros((len(cosines), 0), int)
-    return np.repeat(np.arange(len(cosines)), most), columns.ravel()
+def _distinct_vectors(units: DataFrame) -> DataFrame:
+    """One row for each set of equal vectors: its smallest vec_id and the number of copies."""
+    return units.groupBy("place", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+
 
+def _groups(near: np.ndarray) -> np.ndarray:
+    """The smallest position that each position reaches over the links."""
+    group, before = np.arange(len(near)), None
+    while before is None or (group != before).any():
+        group, before = np.minimum(group, np.where(near, group, len(near)).min(axis=1)), group
+    return group
 
-def _neighbours_by_projection(units: DataFrame, seed: int) -> DataFrame:
-    """Each vector's nearest among those beside it when sorted by the signs of random projections."""
 
-    @F.pandas_udf("bigint")
-    def code(column: pd.Series) -> pd.Series:
-        out = np.zeros(len(column), np.int64)
+def _compared(ids: np.ndarray, vectors: np.ndarray, threshold: float) -> pd.DataFrame:
+    """Each vector's nearest linked and unlinked ones, and a row without cosine to the first of its group."""
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, -2)
+    near, most = cosines >= threshold, min(_NEAREST, len(ids) - 1)
+    a, b, values = [], [], []
+    for wanted in (near, ~near) if near.any() else (~near,):
+        if most:
+            part = np.where(wanted, cosines, -2)
+            columns = np.argpartition(-part, most - 1, axis=1)[:, :most].ravel()
+            rows = np.repeat(np.arange(len(ids)), most)
+            real = part[rows, columns] > -2
+            a.append(ids[rows[real]])
+            b.append(ids[columns[real]])
+            values.append(cosines[rows[real], columns[real]])
+    if near.any():
+        first = _groups(near)
+        rows = np.flatnonzero(first != np.arange(len(ids)))
+        a.append(ids[rows])
+        b.append(ids[first[rows]])
+        values.append(np.full(len(rows), np.nan))
+    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
+    return pd.DataFrame({"a": join(a, np.int64), "b": join(b, np.int64), "cosine": join(values, np.float64)})
+
+
+def _neighbours_by_projection(units: DataFrame, seeds: range, threshold: float) -> DataFrame:
+    """Compare vectors that stand beside each other when sorted by the signs of random projections."""
+
+    @F.pandas_udf("array<bigint>")
+    def codes(column: pd.Series) -> pd.Series:
+        out = np.zeros((len(column), len(seeds)), np.int64)
         for size, part in column.groupby(column.str.len()):
-            signs = _matrix(part) @ np.random.default_rng(seed).standard_normal((size // 8, 62)) > 0
-            out[column.index.get_indexer(part.index)] = signs @ (1 << np.arange(61, -1, -1, dtype=np.int64))
-        return pd.Series(out)
+            vectors, at = _matrix(part), column.index.get_indexer(part.index)
+            for i, seed in enumerate(seeds):
+                signs = vectors @ np.random.default_rng(seed).standard_normal((size // 8, 62)) > 0
+                out[at, i] = signs @ (1 << np.arange(61, -1, -1, dtype=np.int64))
+        return pd.Series(list(out), dtype=object)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
             batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            for start in range(0, len(batch), _WINDOW // 2):
-                for _, part in batch.iloc[start : start + _WINDOW].groupby("place"):
-                    cosines, ids = (m := _matrix(part["unit"])) @ m.T, part["vec_id"].to_numpy()
-                    rows, columns = _nearest(cosines, _NEAREST)
-                    yield pd.DataFrame({"a": ids[rows], "b": ids[columns], "cosine": cosines[rows, columns]})
+            for start in range(0, max(len(batch) - _WINDOW // 2, 1), _WINDOW // 2):
+                for _, part in batch.iloc[start : start + _WINDOW].groupby(["table", "place"]):
+                    yield _compared(part["vec_id"].to_numpy(), _matrix(part["unit"]), threshold)
             before = batch.iloc[-_WINDOW // 2 :]
 
-    coded = units.withColumn("code", code("unit"))
-    return coded.repartitionByRange("place", "code", "vec_id").sortWithinPartitions("place", "code", "vec_id").mapInPandas(search, _EDGES)
+    keys = ["table", "place", "code", "vec_id"]
+    coded = units.select("vec_id", "place", "unit", F.posexplode(codes("unit")).alias("table", "code"))
+    return coded.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(search, _EDGES)
 
 
-def _best(edges: DataFrame, of: str, other: str) -> DataFrame:
-    order = Window.partitionBy(of).orderBy(F.desc("cosine"), other)
+def _best(edges: DataFrame, of: str, other: str, threshold: float) -> DataFrame:
+    """The nearest linked and the nearest unlinked neighbours of every vector."""
+    order = Window.partitionBy(of, F.col("cosine") >= threshold).orderBy(F.desc("cosine"), other)
     return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= _NEAREST).drop("rank")
 
 
-def _neighbours_of_neighbours(units: DataFrame, lists: DataFrame) -> DataFrame:
-    """Compare all vectors that have a neighbour in common; each keeps the nearest that it meets."""
-    reverse = _best(lists, "b", "a").select(F.col("b").alias("vec_id"), F.col("a").alias("at"))
-    sends = lists.select(F.col("a").alias("vec_id"), F.col("b").alias("at")).unionByName(reverse).distinct()
+def _neighbours_of_neighbours(units: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    """Compare all vectors that have a neighbour in common."""
+    listing = _best(lists, "b", "a", threshold).select(F.col("a").alias("vec_id"), F.col("b").alias("at"))
+    sends = lists.select(F.col("b").alias("vec_id"), F.col("a").alias("at")).unionByName(listing).distinct()
     met = units.join(sends, "vec_id").repartition("at").sortWithinPartitions("at")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,13 +148,7 @@ def _neighbours_of_neighbours(units: DataFrame, lists: DataFrame) -> DataFrame:
                 continue
             ids, vectors = batch["vec_id"].to_numpy(), _matrix_by_size(batch["unit"])
             edges = np.flatnonzero(np.diff(batch["at"].to_numpy(), prepend=batch["at"].iloc[0] - 1, append=batch["at"].iloc[-1] + 1))
-            found = []
-            for start, end in zip(edges, edges[1:]):
-                own = np.stack(vectors[start:end])
-                cosines = own @ own.T
-                rows, columns = _nearest(cosines, 2)
-                found.append((ids[start + rows], ids[start + columns], cosines[rows, columns]))
-            yield pd.DataFrame({name: np.concatenate(part) for name, part in zip(("a", "b", "cosine"), zip(*found))})
+            yield pd.concat([_compared(ids[start:end], np.stack(vectors[start:end]), threshold) for start, end in zip(edges, edges[1:])])
 
     return met.select("at", "vec_id", "unit").mapInPandas(compare, _EDGES)
 
@@ -125,9 +157,9 @@ def _matrix_by_size(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(v, np.float64) for v in column]
 
 
-def _missed_links(grouped: DataFrame, threshold: float, sample: int = 200) -> DataFrame:
-    """Links between a bounded sample and all vectors that join two different components."""
-    chosen = grouped.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
+def _missed_links(grouped: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join two components, from comparing sampled vectors with all others."""
+    chosen = grouped.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_AUDITED).select("vec_id", "place", "unit", "component").toPandas()
 
     def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -137,20 +169,21 @@ def _missed_links(grouped: DataFrame, threshold: float, sample: int = 200) -> Da
                     cosines = _matrix(asked["unit"]) @ _matrix(part["unit"]).T
                     apart = asked["component"].to_numpy()[:, None] != part["component"].to_numpy()
                     rows, columns = np.nonzero((cosines >= threshold) & apart)
-                    yield pd.DataFrame({"a": asked["vec_id"].to_numpy()[rows], "b": part["vec_id"].to_numpy()[columns], "cosine": cosines[rows, columns]})
+                    found = pd.DataFrame({"a": asked["vec_id"].to_numpy()[rows], "b": part["component"].to_numpy()[columns]})
+                    yield found.drop_duplicates()
 
-    return grouped.mapInPandas(audit, _EDGES)
+    return grouped.select("vec_id", "place", "unit", "component").mapInPandas(audit, "a bigint, b bigint")
 
 
 def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
-    """Number of links of every vector, from comparing the blocks of its component with each other."""
+    """Number of links to unequal vectors, from comparing the blocks of each component with each other."""
     sizes = grouped.groupBy("component").agg(F.count("*").alias("n")).where("n > 1")
     blocks = sizes.select("component", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
     own = grouped.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     # The rows of block i meet those of every block j in the group (i, j); only those of i are counted there.
-    asks = own.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("component", "block", "with", F.lit(True).alias("asks"), "vec_id", "unit")
+    asks = own.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("component", "block", "with", F.lit(True).alias("asks"), "vec_id", "copies", "unit")
     answers = own.withColumn("from", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    answers = answers.select("component", F.col("from").alias("block"), F.col("block").alias("with"), F.lit(False).alias("asks"), "vec_id", "unit")
+    answers = answers.select("component", F.col("from").alias("block"), F.col("block").alias("with"), F.lit(False).alias("asks"), "vec_id", "copies", "unit")
     keys = ["component", "block", "with"]
     met = asks.unionByName(answers).repartition(*keys).sortWithinPartitions(*keys)
 
@@ -161,12 +194,12 @@ def _link_counts(grouped: DataFrame, threshold: float) -> DataFrame:
                 if len(asking) and len(others):
                     near = _matrix(asking["unit"]) @ _matrix(others["unit"]).T >= threshold
                     near &= asking["vec_id"].to_numpy()[:, None] != others["vec_id"].to_numpy()
-                    yield pd.DataFrame({"vec_id": asking["vec_id"], "n_links": near.sum(axis=1)})
+                    yield pd.DataFrame({"vec_id": asking["vec_id"], "n_links": near @ others["copies"].to_numpy()})
 
     return met.mapInPandas(count, "vec_id bigint, n_links bigint").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
-def embedding_groups(vectors: DataFrame, threshold: float = 0.98, least_rounds: int = 2, most_rounds: int = 6) -> DataFrame:
+def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """Return vec_id, n_links, component_id and kept for every vector.
 
     ``vectors`` holds vec_id, embedding and label.  Two vectors are linked when their labels are equal and
@@ -175,22 +208,28 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, least_rounds:
     component_id is the smallest vec_id reachable over links, and that vector is kept.  Rows without a
     vec_id are left out.
     """
-    units = materialize(unit_vectors(vectors), "unit_vectors")
-    lists, missed = None, None
-    for turn in range(most_rounds):
-        parts = [_neighbours_by_projection(units, turn * _TABLES + i) for i in range(_TABLES)] + [x for x in (lists, missed) if x is not None]
-        start = parts[0]
-        for part in parts[1:]:
-            start = start.unionByName(part)
-        lists = materialize(_best(start.dropDuplicates(["a", "b"]), "a", "b"), "neighbours")
-        lists = materialize(_best(lists.unionByName(_neighbours_of_neighbours(units, lists)).dropDuplicates(["a", "b"]), "a", "b"), "neighbours")
-        groups = connected_components(lists.where(F.col("cosine") >= threshold).select("a", "b"))
-        grouped = units.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    given = materialize(unit_vectors(vectors), "unit_vectors")
+    units = materialize(_distinct_vectors(given), "distinct_vectors")
+    done = 0
+    lists = joins = None
+    while True:
+        found = materialize(_neighbours_by_projection(units, range(done, done + _TABLES), threshold), "compared")
+        near = found.where(_PAIRS) if lists is None else found.where(_PAIRS).unionByName(lists)
+        lists = materialize(_best(near.dropDuplicates(["a", "b"]), "a", "b", threshold), "neighbours")
+        closer = materialize(_neighbours_of_neighbours(units, lists, threshold), "compared")
+        links = found.unionByName(closer).where(_JOINS).select("a", "b")
+        components = connected_components(links if joins is None else links.unionByName(joins))
+        grouped = units.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
         grouped = materialize(grouped.withColumn("component", F.coalesce("component", "vec_id")), "grouped")
+        done += _TABLES
         missed = materialize(_missed_links(grouped, threshold), "missed_links")
-        if turn + 1 >= least_rounds and missed.isEmpty():
+        if done >= 2 * _TABLES and missed.isEmpty():
             break
-    counts = _link_counts(grouped, threshold)
-    named = vectors.where("vec_id is not null").select("vec_id").join(grouped.select("vec_id", "component"), "vec_id", "left").join(counts, "vec_id", "left")
+        lists = materialize(_best(lists.unionByName(closer.where(_PAIRS)).dropDuplicates(["a", "b"]), "a", "b", threshold), "neighbours")
+        joins = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed)
+    counted = grouped.join(_link_counts(grouped, threshold), "vec_id", "left")
+    links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    results = given.join(counted.select("place", "unit", "component", links.alias("n_links")), ["place", "unit"]).select("vec_id", "component", "n_links")
+    named = vectors.where("vec_id is not null").select("vec_id").join(results, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return named.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

@@ -84,6 +84,16 @@ def test_embedding_links_equal_brute_force(spark):
     assert {i: r["n_links"] for i, r in got.items()} == {i: sum(i in pair for pair in linked) for i in range(len(rows))}
 
 
+def test_crowds_of_copies_are_joined(spark):
+    rng = np.random.default_rng(3)
+    first, aside = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+    second = 0.985 * first + np.sqrt(1 - 0.985**2) * aside
+    equal, close = [first] * 8 + [second] * 7, [v + rng.normal(size=16) * 1e-4 for v in [first] * 9 + [second] * 9]
+    rows = [(i, v.tolist(), int(i >= 15)) for i, v in enumerate(equal + close)]
+    got = {r["vec_id"]: (r["component_id"], r["n_links"], r["kept"]) for r in embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {i: (0, 14, i == 0) if i < 15 else (15, 17, i == 15) for i in range(33)}
+
+
 def test_packing_keeps_every_id_once_and_all_limits(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rng = random.Random(1)
