@@ -6,12 +6,14 @@ windows over the vectors sorted by random projections, and improve because a nei
 likely to be near: the neighbours of a vector meet there and are compared.  Whatever is compared also joins
 all groups whose vectors reach the threshold, however long the lists are.
 
-An audit compares sampled vectors with all others; while it finds a link between two groups, the search
-goes on.  Links are counted by comparing the vectors of a group block by block.
+The number of projections follows from the size of the largest label.  After that, an audit compares newly
+drawn vectors with all others; while it finds a link between two groups, the search goes on.  Links are
+counted by comparing the vectors of a group block by block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from nutriframe.llm.components import connected_components
 from nutriframe.session import materialize
 
-_NEAREST, _WINDOW, _TABLES = 3, 256, 2
-_AUDITED = 200
+_NEAREST, _WINDOW, _TABLES = 3, 256, 8
+#: Chance that all sorted tables keep a pair at the threshold apart, and the number of audited vectors.
+_APART, _AUDITED = 1e-4, 2_000
 _BLOCK = 1_000
 _EDGES = "a bigint, b bigint, cosine double"
 #: Rows without a cosine join two vectors of one group, which may be linked through others.
@@ -70,6 +73,17 @@ def _distinct_vectors(units: DataFrame) -> DataFrame:
     return units.groupBy("place", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 
 
+def _tables_needed(largest: int, threshold: float) -> int:
+    """Number of sorted tables that leave a pair at the threshold apart with a chance of at most ``_APART``.
+
+    Two vectors fall on one side of a random plane with the chance 1 - angle / pi, and share a window when
+    as many signs are equal as divide the ``largest`` label into half windows.
+    """
+    signs = math.log2(max(2 * largest / _WINDOW, 1))
+    together = (1 - math.acos(min(max(threshold, -0.99), 1)) / math.pi) ** signs
+    return math.ceil(math.log(_APART) / math.log1p(-together)) if together < 1 else 1
+
+
 def _groups(near: np.ndarray) -> np.ndarray:
     """The smallest position that each position reaches over the links."""
     group, before = np.arange(len(near)), None
@@ -157,9 +171,9 @@ def _matrix_by_size(column: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(v, np.float64) for v in column]
 
 
-def _missed_links(grouped: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) that join two components, from comparing sampled vectors with all others."""
-    chosen = grouped.orderBy(F.xxhash64("vec_id"), "vec_id").limit(_AUDITED).select("vec_id", "place", "unit", "component").toPandas()
+def _missed_links(grouped: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Links (a, b) that join two components, from comparing newly drawn vectors with all others."""
+    chosen = grouped.orderBy(F.xxhash64("vec_id", F.lit(turn)), "vec_id").limit(_AUDITED).select("vec_id", "place", "unit", "component").toPandas()
 
     def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -210,10 +224,12 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """
     given = materialize(unit_vectors(vectors), "unit_vectors")
     units = materialize(_distinct_vectors(given), "distinct_vectors")
-    done = 0
+    largest = units.groupBy("place").count().agg(F.max("count")).first()[0] or 0
+    needed, done, turn = _tables_needed(largest, threshold), 0, 0
     lists = joins = None
     while True:
-        found = materialize(_neighbours_by_projection(units, range(done, done + _TABLES), threshold), "compared")
+        tables = min(_TABLES, max(needed - done, _TABLES // 2))
+        found = materialize(_neighbours_by_projection(units, range(done, done + tables), threshold), "compared")
         near = found.where(_PAIRS) if lists is None else found.where(_PAIRS).unionByName(lists)
         lists = materialize(_best(near.dropDuplicates(["a", "b"]), "a", "b", threshold), "neighbours")
         closer = materialize(_neighbours_of_neighbours(units, lists, threshold), "compared")
@@ -221,9 +237,9 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         components = connected_components(links if joins is None else links.unionByName(joins))
         grouped = units.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
         grouped = materialize(grouped.withColumn("component", F.coalesce("component", "vec_id")), "grouped")
-        done += _TABLES
-        missed = materialize(_missed_links(grouped, threshold), "missed_links")
-        if done >= 2 * _TABLES and missed.isEmpty():
+        done, turn = done + tables, turn + 1
+        missed = materialize(_missed_links(grouped, threshold, turn), "missed_links")
+        if done >= needed and missed.isEmpty():
             break
         lists = materialize(_best(lists.unionByName(closer.where(_PAIRS)).dropDuplicates(["a", "b"]), "a", "b", threshold), "neighbours")
         joins = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed)

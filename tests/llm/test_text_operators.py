@@ -94,6 +94,17 @@ def test_crowds_of_copies_are_joined(spark):
     assert got == {i: (0, 14, i == 0) if i < 15 else (15, 17, i == 15) for i in range(33)}
 
 
+def test_lone_pairs_in_a_large_label_are_found(spark):
+    rng = np.random.default_rng(6)
+    one, aside = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    aside -= (aside * one).sum(axis=1)[:, None] * one
+    two = 0.981 * one + np.sqrt(1 - 0.981**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([one, two]))]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert got.where("component_id != vec_id % 3000 or n_links != 1").count() == 0
+
+
 def test_packing_keeps_every_id_once_and_all_limits(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rng = random.Random(1)
