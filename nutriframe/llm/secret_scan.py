@@ -1,9 +1,9 @@
 """Secrets in text: fixed patterns, and a conditional random field that finds further ones.
 
 The field tags tokens as secret begin, inside or outside.  Features are a token's shape, its neighbours
-and how much of the file looks like settings or code.  Only tokens with a digit and at least eight
-characters can start a secret, so the field is decoded (by Viterbi) on the tokens around those; every
-other token is outside by definition.
+and how much of the file looks like settings or code.  It is decoded (by Viterbi) around tokens of at least
+eight characters that hold a digit or follow a word that announces secrets, and around long tokens of mixed
+case; every other token is outside by definition.
 """
 
 from __future__ import annotations
@@ -28,14 +28,18 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CHARS = r"A-Za-z0-9+/_.=\-"
-#: A whole token with a digit and at least eight characters.
-_CANDIDATE = re.compile(rf"(?<![{_CHARS}])(?=[A-Za-z+/_.=\-]*[0-9])[{_CHARS}]{{8,}}")
+_LONG = re.compile(rf"[{_CHARS}]{{8,}}")
+#: A whole token with a digit and at least eight characters, or one of sixteen with a capital after a small letter.
+_CANDIDATE = re.compile(rf"(?<![{_CHARS}])(?:(?=[A-Za-z+/_.=\-]*[0-9])[{_CHARS}]{{8,}}|(?=[A-Z+/_.=\-]*[a-z][a-z+/_.=\-]*[A-Z])[{_CHARS}]{{16,}})")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_\-]+|[=.:\"'@,;]|[^\sA-Za-z0-9+/_\-=.:\"'@,;]+")
 #: Characters of context that the field sees on each side of a candidate.
 _CONTEXT = 60
-_CUES = re.compile(r"pass|secret|token|key|auth|cred|bearer|private|signature", re.I)
+_CUES = re.compile(r"pass|pwd|secret|token|key|auth|cred|bearer|private|signature", re.I)
+#: A word that announces secrets, and the token of at least eight characters after it.
+_ANNOUNCED = re.compile(rf"(?:{_CUES.pattern})[A-Za-z_]{{0,20}}[\"']?[\s:=]{{1,4}}[\"']?[{_CHARS}]{{8,}}", re.I)
+_CAPITAL = re.compile(r"[a-z][A-Z]")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-_COLUMNS = 13
+_COLUMNS = 14
 _BUCKETS = 64
 N_FEATURES = _COLUMNS * _BUCKETS
 Span = tuple[int, int, str]
@@ -58,11 +62,11 @@ def in_order(spans: Sequence[Span]) -> list[Span]:
 def _windows(text: str) -> list[tuple[int, int]]:
     """Merged stretches around the candidates, cut where a line or a token ends."""
     out: list[tuple[int, int]] = []
-    for m in _CANDIDATE.finditer(text):
-        start = max(text.rfind("\n", max(0, m.start() - _CONTEXT), m.start()) + 1, m.start() - _CONTEXT, 0)
-        while 0 < start < m.start() and not text[start - 1].isspace():
+    for first, last in sorted(m.span() for pattern in (_CANDIDATE, _ANNOUNCED) for m in pattern.finditer(text)):
+        start = max(text.rfind("\n", max(0, first - _CONTEXT), first) + 1, first - _CONTEXT, 0)
+        while 0 < start < first and not text[start - 1].isspace():
             start += 1
-        end = min(m.end() + _CONTEXT // 3, len(text))
+        end = min(last + _CONTEXT // 3, len(text))
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
@@ -71,14 +75,14 @@ def _windows(text: str) -> list[tuple[int, int]]:
 
 
 def _shape(token: str) -> tuple[int, ...]:
-    """Length, character mix, share of digits and variety of a token, each below the bucket count."""
+    """Length, character mix, shares of digits, variety and inner capitals of a token, each below the bucket count."""
     n = len(token)
     digits = sum(map(token.count, string.digits))
     letters = set(token)
     hexed = letters <= set("0123456789abcdef")
     mix = bool(letters & set(string.ascii_lowercase)) + 2 * bool(letters & set(string.ascii_uppercase)) + 4 * (digits > 0) + 8 * hexed + 16 * bool(letters & set("+/_-")) + 32 * (not letters & set(string.ascii_letters + string.digits))
     variety = len(letters) / n
-    return min(n, 40), mix, math.ceil(8 * digits / n), min(int(variety * 10), 10) + 12 * min(n // 8, 4)
+    return min(n, 40), mix, math.ceil(8 * digits / n), min(int(variety * 10), 10) + 12 * min(n // 8, 4), 32 * len(_CAPITAL.findall(token)) // n
 
 
 def _word_bucket(token: str) -> int:
@@ -103,7 +107,7 @@ def _features(text: str, windows: Sequence[tuple[int, int]]) -> tuple[list[list[
         for i, (a, _) in enumerate(spots):
             cue = 1 in buckets[max(0, i - 1) : i + 3]
             glued = i > 0 and spots[i - 1][1] == a
-            before = shapes[i - 1] if i else (0, 0, 0, 0)
+            before = shapes[i - 1] if i else (0, 0, 0, 0, 0)
             values = (*shapes[i], buckets[i + 3], buckets[i + 2], buckets[i + 1], buckets[i], buckets[i + 4], before[1], glued + 2 * cue, whole_file, min(shapes[i][0] // 4, 7) * 8 + shapes[i][2] // 2 + 4 * cue)
             rows.append([min(v, _BUCKETS - 1) + k * _BUCKETS for k, v in enumerate(values)])
         places += spots
@@ -111,7 +115,7 @@ def _features(text: str, windows: Sequence[tuple[int, int]]) -> tuple[list[list[
     return rows, places, counts
 
 
-def _made_lines(count: int = 1500, seed: int = 11) -> list[tuple[str, list[tuple[int, int]]]]:
+def _made_lines(count: int = 2500, seed: int = 11) -> list[tuple[str, list[tuple[int, int]]]]:
     """Invented lines with invented credentials, and look-alikes that are none, for fitting."""
     draw = random.Random(seed)
     some = lambda chars, low, high: "".join(draw.choices(chars, k=draw.randint(low, high)))
@@ -121,18 +125,27 @@ def _made_lines(count: int = 1500, seed: int = 11) -> list[tuple[str, list[tuple
         lambda: "ghp_" + some(letters + digits, 36, 36), lambda: "sk-" + some(letters + digits, 32, 48),
         lambda: some(letters + digits + "+/", 32, 64), lambda: some("0123456789abcdef", 32, 64),
         lambda: "xoxb-" + some(digits, 11, 12) + "-" + some(letters + digits, 24, 24), lambda: "AKIA" + some(string.ascii_uppercase + digits, 16, 16),
+        lambda: some(letters, 20, 48), lambda: draw.choice(["ghp_", "sk-"]) + some(letters, 32, 40),
     ]
+    phrases = [lambda: some(lower, 10, 24), lambda: some(letters, 10, 20), lambda: "-".join(some(lower, 3, 8) for _ in range(draw.randint(3, 5)))]
     plain = [
         lambda: f"+{draw.randint(1, 99)} ({some(digits, 3, 3)}) {some(digits, 3, 3)}-{some(digits, 4, 4)}", lambda: some(digits, 12, 19),
         lambda: f"{some(lower, 3, 9)}.{some(digits, 1, 4)}@{some(lower, 3, 8)}{some(digits, 0, 2)}.example.com", lambda: ".".join(some(digits, 1, 3) for _ in range(4)),
         lambda: f"https://{some(lower, 4, 9)}.example.org/{some(lower, 2, 9)}/{some(digits, 2, 8)}", lambda: f"20{some(digits, 2, 2)}-0{draw.randint(1, 9)}-1{draw.randint(0, 9)}",
         lambda: f"{some(lower, 3, 8)}_{some(lower, 3, 8)}_{draw.randint(1, 99)}", lambda: f"{some(lower, 5, 12)}{draw.randint(1, 2030)}", lambda: f"v{draw.randint(1, 20)}.{draw.randint(0, 30)}.{draw.randint(0, 99)}-beta",
+        lambda: some(lower, 4, 8) + "".join(some(lower, 3, 8).capitalize() for _ in range(draw.randint(2, 4))), lambda: f"{some(lower, 3, 9)}: {some(lower, 8, 14)}",
+        lambda: f"{draw.choice(['secret', 'token', 'key', 'private', 'pass', 'passing', 'author', 'credit'])} {some(lower, 8, 14)}",
     ]
     cues = ["password = ", "token: ", "secret=", "api_key: '", "Authorization: Bearer ", "auth_token=", "private key ", "client_secret = \"", "credentials: ", "key="]
+    phrase_cues = ["pwd: ", "pwd=", "passphrase: ", "passwd = ", "PWD: '", "credentials: "]
     out = []
     for _ in range(count):
-        before = words() + " "
-        if draw.random() < 0.5:
+        before = words() + " " if draw.random() < 0.7 else ""
+        if draw.random() < 0.15:
+            before += draw.choice(phrase_cues)
+            value = draw.choice(phrases)()
+            out.append((f"{before}{value} {words()}", [(len(before), len(before) + len(value))]))
+        elif draw.random() < 0.5:
             before += draw.choice(cues) if draw.random() < 0.8 else ""
             value = draw.choice(secrets)()
             out.append((f"{before}{value} {words()}", [(len(before), len(before) + len(value))]))
@@ -200,8 +213,8 @@ def find_spans(model: crf.ChainModel, texts: Sequence[str | None]) -> list[list[
             else:
                 fresh.append([start, end, owners[j], j])
         for start, end, i, _ in fresh:
-            # A secret has a digit and at least eight characters, whatever its neighbours suggest.
-            if end - start >= 8 and _CANDIDATE.search(texts[i][start:end]) and all(end <= a or b <= start for a, b, _ in found[i]):
+            # A secret has at least eight characters in a row, whatever its neighbours suggest.
+            if _LONG.search(texts[i], start, end) and all(end <= a or b <= start for a, b, _ in found[i]):
                 found[i].append((start, end, "model"))
     return [in_order(spans) for spans in found]
 

@@ -160,6 +160,16 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert {r["doc_id"]: r["t"] for r in rows}[4] == "deploy with [SECRET] now"
 
 
+def test_secrets_without_digits(spark):
+    model = secret_scan.fit_secrets([])
+    # Made-up credentials of letters only, and plain text beside them.
+    secrets = {"login pwd: ": "correcthorsebattery", "pwd: ": "opensesameplease", "Authorization: Bearer ": "dGhpcIsNotARealTokenAtAllxYz", "use ": "ghp_aKdkfLsmdkEJskdLsPdkfJskdQwErTyUiOpZ"}
+    plain = ["the secret ingredients of internationalisation", "call getElementsByClassName twice", "the key differences between authentication methods"]
+    texts = [cue + secret + " then go" for cue, secret in secrets.items()] + plain
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).select("doc_id", secret_scan.redacted(model).alias("t")).orderBy("doc_id").collect()
+    assert [r["t"] for r in rows] == [cue + "[SECRET] then go" for cue in secrets] + plain
+
+
 def test_urls_by_rule_and_vocabulary(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow")]
     urls = ["https://A.Example.NET/en/casino", "http://x.net/y", "http://x.net", "http://casino.example.org/", "http://casinova.example.org/", "http://free.example.org/bets?x=porn", "http://free.example.org/", None, "casino"]
