@@ -38,15 +38,15 @@ class Rule:
         return self.host + self.path
 
 
-def host_and_path(url: Column) -> tuple[Column, Column]:
-    """The part after ``://`` up to ``/``, ``?`` or ``#`` in lower case, and the path after it.
+def address_parts(url: Column) -> tuple[Column, Column, Column]:
+    """The part after ``://`` up to ``/``, ``?`` or ``#`` in lower case, the path after it, and all after ``://``.
 
-    Both are empty for a null address and for one without ``://``.
+    All are empty for a null address and for one without ``://``.
     """
     rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.regexp_replace(url, r"^(?s).*?://", "\u0000"), "\u0000", -1))
     rest = F.coalesce(rest, F.lit(""))
     host = F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return host, F.regexp_extract(rest, r"^[^/?#]*(/?[^?#]*)", 1)
+    return host, F.regexp_extract(rest, r"^[^/?#]*(/?[^?#]*)", 1), rest
 
 
 def _best_rule(rules: Mapping[str, Sequence[Rule]], host: str, path: str) -> Rule | None:
@@ -73,29 +73,29 @@ def judge_urls(
 ) -> DataFrame:
     """Return page_id, host, path, rule, verdict, strict_hits and soft_hits for every page.
 
-    ``rule`` is the deciding rule's text or null; the hits list the distinct terms found in host and path,
-    query and fragment excluded.  Null and malformed addresses have empty parts and are allowed.
+    ``rule`` is the deciding rule's text or null; the hits list the distinct terms found in the whole
+    address, query and fragment included.  Null and malformed addresses have empty parts and are allowed.
     """
-    host, path = host_and_path(F.col(url))
+    host, path, rest = address_parts(F.col(url))
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:
         by_host.setdefault(rule.host, []).append(rule)
     terms = [(t, True) for t in strict] + [(t, False) for t in soft if t not in strict]
 
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         automaton = ahocorasick.Automaton()
         for term, kind in terms:
             automaton.add_word(term, (term, kind))
         automaton.make_automaton()
-        for hosts, paths in batches:
+        for hosts, paths, whole in batches:
             out = []
-            for h, p in zip(hosts, paths, strict=True):
+            for h, p, address in zip(hosts, paths, whole, strict=True):
                 rule = _best_rule(by_host, h, p)
-                hard, mild = _terms(automaton, (h + p).translate(_LOWER)) if terms else (set(), set())
+                hard, mild = _terms(automaton, address.translate(_LOWER)) if terms else (set(), set())
                 blocked = rule.verdict == "block" if rule else bool(hard) or len(mild) >= soft_needed
                 out.append((rule.text if rule else None, "block" if blocked else "allow", sorted(hard), sorted(mild)))
             yield pd.DataFrame(out, columns=["rule", "verdict", "strict_hits", "soft_hits"])
 
     judged = F.pandas_udf(judge, "rule string, verdict string, strict_hits array<string>, soft_hits array<string>")
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    return parts.withColumn("judged", judged("host", "path")).select("page_id", "host", "path", "judged.*")
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), rest.alias("rest"))
+    return parts.withColumn("judged", judged("host", "path", "rest")).select("page_id", "host", "path", "judged.*")

@@ -170,6 +170,12 @@ def test_secrets_without_digits(spark):
     assert [r["t"] for r in rows] == [cue + "[SECRET] then go" for cue in secrets] + plain
 
 
+def test_url_terms_in_query_and_fragment(spark):
+    urls = ["http://a.example.org/?category=casino", "http://a.example.org/x#Poker-slots", "http://a.example.org?page=2&ref=x#top"]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).orderBy("page_id").collect()
+    assert [(r["verdict"], r["path"], r["strict_hits"], r["soft_hits"]) for r in got] == [("block", "/", ["casino"], []), ("block", "/x", [], ["poker", "slots"]), ("allow", "", [], [])]
+
+
 def test_urls_by_rule_and_vocabulary(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow")]
     urls = ["https://A.Example.NET/en/casino", "http://x.net/y", "http://x.net", "http://casino.example.org/", "http://casinova.example.org/", "http://free.example.org/bets?x=porn", "http://free.example.org/", None, "casino"]
