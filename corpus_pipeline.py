@@ -25,11 +25,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.where(quality_score(train_quality(docs, table(spark, folder, "labels"))) >= 0.3)
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add row_id: the doc_id, or a new id above all others where that is missing or taken by another row."""
+    rows = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    firsts = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("row").alias("row")).withColumn("first", F.lit(True))
+    free = (rows.agg(F.max("doc_id")).first()[0] or 0) + 1
+    row_id = F.when(F.col("first"), F.col("doc_id")).otherwise(F.col("row") + free)
+    return rows.join(firsts, ["doc_id", "row"], "left").withColumn("row_id", row_id)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, whether ids are missing or repeated."""
     use_small_batches(spark)
-    copies = materialize(near_duplicate_groups(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(dimension(copies, 2_000_000), "doc_id", "left_anti").select(docs.columns)
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    rows = docs.withColumn("row_id", F.col("doc_id")) if unclear.isEmpty() else materialize(_with_row_ids(docs), "numbered")
+    groups = near_duplicate_groups(rows.withColumn("doc_id", F.col("row_id")).drop("row_id"))
+    copies = materialize(groups.where("not kept").select(F.col("doc_id").alias("row_id")), "copies")
+    return rows.join(dimension(copies, 2_000_000), "row_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

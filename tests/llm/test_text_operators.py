@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from nutriframe.llm import chat_format, near_duplicates, secret_scan, url_filter, warc
 from nutriframe.llm.components import connected_components
 from nutriframe.llm.decontamination import benchmark_hits
@@ -176,6 +177,14 @@ def test_url_terms_in_query_and_fragment(spark):
     assert [(r["verdict"], r["path"], r["strict_hits"], r["soft_hits"]) for r in got] == [("block", "/", ["casino"], []), ("block", "/x", [], ["poker", "slots"]), ("allow", "", [], [])]
 
 
+def test_copies_with_repeated_or_missing_ids_are_dropped(spark):
+    rng = random.Random(9)
+    one, two, three = (" ".join(_words(rng, 40)) for _ in range(3))
+    docs = spark.createDataFrame([(4, one), (4, one), (4, two), (None, two), (None, three), (None, three), (9, one)], DOCS)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in got) == sorted([one, two, three])
+
+
 def test_urls_by_rule_and_vocabulary(spark):
     rules = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow")]
     urls = ["https://A.Example.NET/en/casino", "http://x.net/y", "http://x.net", "http://casino.example.org/", "http://casinova.example.org/", "http://free.example.org/bets?x=porn", "http://free.example.org/", None, "casino"]
