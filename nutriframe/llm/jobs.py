@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nutriframe.llm.chat_format import format_records, loss_text, parse_turns
 from nutriframe.llm.decontamination import benchmark_hits
 from nutriframe.llm.embedding_links import embedding_groups
+from nutriframe.llm.line_dedup import drop_repeated_lines
 from nutriframe.llm.near_duplicates import near_duplicate_groups
 from nutriframe.llm.packing import pack_documents
 from nutriframe.llm.quality import quality_score, train_quality
@@ -106,6 +107,12 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(table(spark, folder, "documents"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines before and dropped, and a digest of what is left, after lines that three documents share are dropped."""
+    rows = drop_repeated_lines(table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records and describe the turns and the loss text as read back from the output.
 
