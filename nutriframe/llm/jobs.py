@@ -16,6 +16,7 @@ from nutriframe.llm.packing import pack_documents
 from nutriframe.llm.quality import quality_score, train_quality
 from nutriframe.llm.secret_scan import KINDS, secret_spans, train_secrets
 from nutriframe.llm.text_batches import use_small_batches
+from nutriframe.llm.token_alignment import align_tokens, with_link_counts
 from nutriframe.llm.toxicity import toxicity_score, train_toxicity
 from nutriframe.llm.training_rows import held_out
 from nutriframe.llm.url_filter import Rule, judge_urls
@@ -41,6 +42,11 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def default_pieces() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens; one row per piece, its ids as a checksum."""
     pieces = pack_documents(table(spark, folder, "documents"), default_ranks())
@@ -113,6 +119,14 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens, groups and links of two tokenizers over every document, and how common the links are."""
+    aligned = align_tokens(table(spark, folder, "documents"), default_ranks(), default_pieces())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = with_link_counts(aligned.withColumn("groups_sha256", digest))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records and describe the turns and the loss text as read back from the output.
 
