@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -70,17 +71,23 @@ class LineIndex:
         return np.where(known, self.counts[slots], 0), self.keepers[slots]
 
 
+def _different_lines(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, list[bytes]]:
+    """Each text's different lines: the place of the text, and the hash."""
+    own = [set(line_hashes(text, min_chars)) - {None} for text in texts]
+    return np.repeat(np.arange(len(texts)), list(map(len, own))), list(chain.from_iterable(own))
+
+
 def repeated_lines(documents: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
     """(line, n_docs, keeper) for the hashes of lines that at least ``min_docs`` documents hold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            owners, lines = _different_lines(batch["text"].to_pylist(), min_chars)
             found: dict[bytes, list[int]] = {}
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for line in set(line_hashes(text, min_chars)) - {None}:
-                    entry = found.setdefault(line, [0, doc_id])
-                    entry[0] += 1
-                    entry[1] = max(entry[1], doc_id)
+            for doc_id, line in zip(batch["doc_id"].to_numpy()[owners].tolist(), lines):
+                entry = found.setdefault(line, [0, doc_id])
+                entry[0] += 1
+                entry[1] = max(entry[1], doc_id)
             columns = [list(found), *([entry[i] for entry in found.values()] for i in (0, 1))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.int64()))], ["line", "n_docs", "keeper"])
 
@@ -110,13 +117,9 @@ def _found_in_shards(documents: DataFrame, common: LineIndex, shards: DataFrame,
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, lines = [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                own = list(set(line_hashes(text, min_chars)) - {None})
-                own = [line for line, n in zip(own, common.look_up(own)[0]) if not n]
-                owners += [doc_id] * len(own)
-                lines += own
-            yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(lines, pa.binary())], ["doc_id", "line"])
+            owners, lines = _different_lines(batch["text"].to_pylist(), min_chars)
+            unknown = np.flatnonzero(common.look_up(lines)[0] == 0)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(owners[unknown])), pa.array(lines, pa.binary()).take(pa.array(unknown))], ["doc_id", "line"])
 
     asked = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(ask, "doc_id bigint, line binary").withColumn("shard", _shard(n_shards))
     known = shards.select("shard", F.struct("levels", "fingerprints", "counts", "keepers").alias("index"))
@@ -140,7 +143,7 @@ def _found_in_shards(documents: DataFrame, common: LineIndex, shards: DataFrame,
     return dropped.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(documents: DataFrame, min_docs: int = 3, min_chars: int = 20, most_common: int = 100_000) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_docs: int = 3, min_chars: int = 20, most_common: int = 1_000) -> DataFrame:
     """Return doc_id, text, n_lines (before) and n_dropped for every row of ``documents``.
 
     Lines are compared without blanks at their ends and without regard to the case of A-Z.  A line of at
@@ -150,30 +153,30 @@ def drop_repeated_lines(documents: DataFrame, min_docs: int = 3, min_chars: int
     a doc_id are not counted and stay as they are.  Other columns are ignored.
     """
     repeated = materialize(repeated_lines(documents, min_docs, min_chars), "repeated_lines")
-    # So many lines at most can each hold their part of all counts.
-    share = (repeated.agg(F.sum("n_docs")).first()[0] or 0) / most_common
+    size = repeated.agg(F.count("*").alias("lines"), F.sum("n_docs").alias("uses")).first()
+    # So many lines at most can each have their part of all uses.
+    share = (size["uses"] or 0) / most_common
     first = build_indexes(repeated.where(F.col("n_docs") >= share), 1).first()
     common = LineIndex.load(first or dict(levels=[], fingerprints=b"", counts=b"", keepers=b""))
-    rows, rest = documents.select("doc_id", "text"), repeated.where(F.col("n_docs") < share)
-    if n_rest := rest.count():
-        n_shards = max(-(-n_rest // _SHARD_LINES), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        others = _found_in_shards(documents, common, build_indexes(rest, n_shards), n_shards, min_chars)
-        rows = rows.join(materialize(others, "dropped_lines"), "doc_id", "left")
-    else:
-        rows = rows.withColumn("lines", F.lit(None).cast("array<binary>"))
+    n_shards = max(-(-size["lines"] // _SHARD_LINES), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    others = build_indexes(repeated.where(F.col("n_docs") < share), n_shards)
+    dropped = materialize(_found_in_shards(documents, common, others, n_shards, min_chars), "dropped_lines")
+    # Texts are dealt by doc_id without being sorted.
+    rows = documents.select("doc_id", "text").join(dropped.hint("shuffle_hash"), "doc_id", "left")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, sizes, drops = batch["doc_id"].to_pylist(), [], [], []
-            for doc_id, text, others in zip(ids, batch["text"].to_pylist(), batch["lines"].to_pylist(), strict=True):
-                lines, hashes = (text or "").split("\n"), line_hashes(text, min_chars)
-                own = list(set(hashes) - {None}) if doc_id is not None else []
-                n, keepers = common.look_up(own)
-                gone = {line for line, known, keeper in zip(own, n, keepers) if known and keeper != doc_id} | set(others or ())
-                kept = [line for line, key in zip(lines, hashes) if key not in gone]
-                texts.append("\n".join(kept))
-                sizes.append(len(lines))
-                drops.append(len(lines) - len(kept))
+            texts, gone = [text or "" for text in batch["text"].to_pylist()], [set(x or ()) for x in batch["lines"].to_pylist()]
+            ids, drops = batch["doc_id"].to_pylist(), [0] * len(texts)
+            owners, lines = _different_lines(texts, min_chars)
+            n, keepers = common.look_up(lines)
+            for i in np.flatnonzero(n):
+                if ids[owners[i]] not in (None, keepers[i]):
+                    gone[owners[i]].add(lines[i])
+            sizes = [text.count("\n") + 1 for text in texts]
+            for i in (i for i, own in enumerate(gone) if own):
+                kept = [line for line, key in zip(texts[i].split("\n"), line_hashes(texts[i], min_chars)) if key not in gone[i]]
+                texts[i], drops[i] = "\n".join(kept), sizes[i] - len(kept)
             columns = zip((ids, texts, sizes, drops), (pa.int64(), pa.string(), pa.int64(), pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["doc_id", "text", "n_lines", "n_dropped"])
 
