@@ -31,3 +31,14 @@ def strip_ingredient_labels(text: Column) -> Column:
 def blank_if_null(text: Column) -> Column:
     """Missing text becomes the empty string."""
     return F.coalesce(text, F.lit(""))
+
+
+def ingredient_set(text: Column) -> Column:
+    """The different ingredients that an ingredient list names, as a sorted array; empty for missing text.
+
+    Pieces end at ``, ; : ( ) [ ] { }`` or a full stop before white space.  They are compared in lower case,
+    with single spaces inside and neither spaces nor full stops at their ends.
+    """
+    pieces = F.split(F.lower(strip_ingredient_labels(text)), r"[,;:()\[\]{}]|\.\s")
+    clean = F.transform(pieces, lambda p: F.regexp_replace(F.regexp_replace(p, r"\s+", " "), r"^[ .]+|[ .]+$", ""))
+    return F.array_sort(F.array_distinct(F.filter(clean, lambda p: p != "")))

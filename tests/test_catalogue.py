@@ -1,16 +1,122 @@
-"""Catalogue reports agree with their reference SQL on the small and the odd release."""
+"""Catalogue reports against reference SQL, worked examples and a plain least-squares fit."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from nutriframe.jobs import catalogue
+from nutriframe.functions.text import ingredient_set
+from nutriframe.jobs import calorie_models, catalogue, curation
 from nutriframe.jobs.reference_sql import reference_sql
+from nutriframe.plans import calorie_models as models
+from nutriframe.plans.category_suggestions import spelling
+from nutriframe.sources.release import SCHEMAS
 from tests.compare import assert_same_rows
 
+REPORTS = ["revision_chains", "late_availability", "serving_unit_counts", "reformulation_trends", "energy_unit_suspects", "group_ingredients"]
 
-@pytest.mark.parametrize("name", ["revision_chains", "late_availability", "serving_unit_counts"])
+
+@pytest.fixture
+def release(spark, tmp_path):
+    """Write a release of the given rows; tables that are not named are empty."""
+
+    def write(**tables) -> str:
+        for name, schema in SCHEMAS.items():
+            rows = [tuple(row.get(c) for c in schema.fieldNames()) for row in tables.get(name, [])]
+            spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return write
+
+
+NUTRIENTS = [dict(id=i, name=n) for i, n in enumerate(("Energy", "Protein", "Carbohydrate, by difference", "Total lipid (fat)", "Total Sugars", "Fiber, total dietary"), 1)]
+
+
+def _readings(fdc_id, *amounts):
+    return [dict(id=fdc_id * 10 + i, fdc_id=fdc_id, nutrient_id=i, amount=float(a)) for i, a in enumerate(amounts, 1)]
+
+
+@pytest.mark.parametrize("name", REPORTS)
 @pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
 def test_report_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(catalogue, name)(spark, folder), folder, reference_sql(name))
+
+
+def test_a_code_revised_twice_gives_two_pairs(spark, release):
+    days = ["2020-01-01", "2021-01-01", "2021-06-01"]
+    folder = release(
+        nutrient=NUTRIENTS,
+        branded_food=[dict(fdc_id=i, gtin_upc="77", modified_date=day) for i, day in enumerate(days, 1)],
+        food_nutrient=_readings(1, 100, 5) + _readings(2, 120, 5.0000001) + _readings(3, 90, 101),
+    )
+    got = {(r["year"], r["measure"]): tuple(r)[2:] for r in catalogue.reformulation_trends(spark, folder).collect()}
+    assert got == {(2021, "calories"): (2, 1, 1, -5.0), (2021, "protein"): (1, 0, 0, 0.0)}
+
+
+def test_kilojoules_are_told_from_kilocalories(spark, release):
+    amounts = {1: 1381, 2: 330, 3: 700}
+    folder = release(nutrient=NUTRIENTS, branded_food=[dict(fdc_id=i) for i in amounts], food_nutrient=[r for i, kcal in amounts.items() for r in _readings(i, kcal, 10, 50, 10)])
+    (row,) = catalogue.energy_unit_suspects(spark, folder).collect()
+    assert (row["fdc_id"], row["expected_kcal"], round(row["converted_kcal"], 2), row["passes_range"]) == (1, 330.0, 330.07, False)
+
+
+def test_ingredients_are_split_and_compared(spark):
+    texts = ["Flour (Wheat, Niacin), SALT, salt.", "INGREDIENTS: Crème  FRAÎCHE. Vitamin 2.5 mg; ..", None, " , ."]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(ingredient_set(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [["flour", "niacin", "salt", "wheat"], ["crème fraîche", "vitamin 2.5 mg"], [], []]
+
+
+def test_suggested_groups_follow_spelling_and_products(spark, release):
+    """Made-up catalogue: soups and sodas are mapped, two new categories resemble them."""
+    words = {"Soups": "tomato soup", "Soda & Tonic": "lemon soda", "Broths": "beef soup", "Fizzy": "cherry soda", " SODA and Tonic": "x", "Odds": None, None: "soup"}
+    products = [(i, category, text) for i, (category, text) in enumerate(list(words.items()) * 12)]
+    folder = release(
+        nutrient=NUTRIENTS,
+        branded_food=[dict(fdc_id=i, branded_food_category=c) for i, c, _ in products],
+        food=[dict(fdc_id=i, data_type="branded_food", description=t) for i, _, t in products],
+        food_nutrient=[r for i, *_ in products for r in _readings(i, 50)],
+        category_map=[dict(branded_food_category="Soups", category_groups_num=6), dict(branded_food_category="Soda & Tonic", category_groups_num=7)],
+        food_groups=[dict(category_groups_num=6, category_groups="Soups"), dict(category_groups_num=7, category_groups="Drinks")],
+    )
+    got = {r["branded_food_category"]: tuple(r)[1:] for r in catalogue.suggested_category_groups(spark, folder).collect()}
+    assert got.pop("Odds")[0] == 12
+    assert got == {"Broths": (12, 6, 1.0), "Fizzy": (12, 7, 1.0), " SODA and Tonic": (12, 7, 1.0)}
+
+
+def test_suggestions_cover_the_absent_categories_and_beat_the_largest_group(spark, small_folder):
+    absent = {r["branded_food_category"]: r["n_products"] for r in curation.unmapped_categories(spark, small_folder).where("reason = 'absent' and branded_food_category is not null").collect()}
+    rows = catalogue.suggested_category_groups(spark, small_folder).collect()
+    assert {r["branded_food_category"]: r["n_products"] for r in rows} == absent and all(0 < r["support"] <= 1 for r in rows)
+    score = catalogue.category_suggestion_scores(spark, small_folder).first()
+    assert score["accuracy"] > score["largest_group_share"]
+
+
+def test_spellings_ignore_case_and_the_word_and(spark):
+    row = spark.createDataFrame([(" Lentils AND Pulses\t", "Candy & Gum")], "a string, b string").select(spelling(F.col("a")), spelling(F.col("b"))).first()
+    assert tuple(row) == ("lentils & pulses", "candy & gum")
+
+
+@pytest.mark.parametrize("dependent", [False, True])
+def test_calorie_formula_equals_a_plain_fit(spark, dependent):
+    rng = np.random.default_rng(8)
+    x = rng.uniform(1, 60, (200, 5))
+    if dependent:
+        x[:, 4] = 2 * x[:, 3] + 1
+    y = x @ [4, 9, 4, 0.5, 2] + 1000 + rng.normal(0, 5, 200)
+    rows = spark.createDataFrame([(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))], "fdc_id long, protein double, fats double, carbohydrates double, sugars double, fiber double, calories double")
+    folds = np.array([r["fold"] for r in models.assign_folds(rows, 5, 42).orderBy("fdc_id").collect()])
+    for row in models.calorie_formulas(rows).collect():
+        size = row["feature_set"]
+        table = np.column_stack([np.ones(200), x[:, :size]])
+        predict = lambda train, test: table[test] @ np.linalg.lstsq(table[train], y[train], rcond=None)[0]
+        errors = [np.sqrt(np.mean((predict(folds != f, folds == f) - y[folds == f]) ** 2)) for f in set(folds)]
+        weights = [row["intercept"], *(row[f] for f in models.FEATURE_SETS[size])]
+        assert row["mean_rmse"] == pytest.approx(np.mean(errors))
+        assert table @ weights == pytest.approx(predict(folds >= 0, folds >= 0))
+        assert (row["sugars"] is None) == (size == 3)
+
+
+def test_calorie_formula_without_products_is_null(spark, release):
+    assert [tuple(r) for r in calorie_models.calorie_regression(spark, release(nutrient=NUTRIENTS)).collect()] == [(3, *[None] * 7), (5, *[None] * 7)]
