@@ -6,7 +6,11 @@ import math
 import os
 
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 
+from nutriframe.operators.tree_votes import with_votes
 from nutriframe.plans import calorie_models as plan
 from nutriframe.plans.group_models import cross_validate
 from nutriframe.session import checkpoint_root, materialize, remove_work
@@ -48,6 +52,58 @@ def test_radial_kernel_separates_two_rings(spark):
     assert _accuracy(rows) > 0.9
 
 
+def test_sigmoid_kernel_separates_classes_on_either_side_of_a_plane(spark):
+    rows = plan.svm_predictions(_points(spark, 300), kernels=("sigmoid",)).collect()
+    assert _accuracy(rows) > 0.9
+
+
+def _kernel_matrix(spark, kernel, z):
+    """Products of the map's features of all pairs of rows, as the SVM sees them; rows are all in training."""
+    zcols = ["z_protein", "z_fats", "z_carbohydrates"]
+    rows = spark.createDataFrame([(0, i, 1, "LOW", *map(float, r)) for i, r in enumerate(z)], "zfold int, fdc_id long, fold int, label string, " + ", ".join(f"{c} double" for c in zcols))
+    features = np.array([r["f"] for r in plan.kernel_features_array(rows, 3, kernel).orderBy("fdc_id").collect()])
+    return features @ features.T
+
+
+def test_polynomial_map_has_the_kernel_as_its_product(spark):
+    z = np.random.default_rng(5).normal(size=(30, 3))
+    assert np.allclose(_kernel_matrix(spark, "polynomial", z), (z @ z.T / 3) ** 3)
+
+
+def test_sigmoid_map_has_the_kernel_without_its_negative_part(spark):
+    z = np.random.default_rng(6).normal(size=(60, 3))
+    kernel = np.tanh(z @ z.T / 3)
+    values, vectors = np.linalg.eigh(kernel)
+    assert values.min() < -0.01
+    assert np.allclose(_kernel_matrix(spark, "sigmoid", z), (vectors * np.maximum(values, 0)) @ vectors.T, atol=0.02)
+
+
+def test_sigmoid_map_approximates_the_kernel_beyond_the_landmarks(spark):
+    z = np.random.default_rng(7).normal(size=(600, 3))
+    values, vectors = np.linalg.eigh(np.tanh(z @ z.T / 3))
+    error = _kernel_matrix(spark, "sigmoid", z) - (vectors * np.maximum(values, 0)) @ vectors.T
+    assert np.sqrt(np.mean(error**2)) < 0.05
+
+
+def test_no_table_of_kernel_features_is_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(plan, "materialize", lambda df, label: written.append(df.columns) or materialize(df, label))
+    plan.svm_predictions(_points(spark), kernels=("radial",)).count()
+    assert written and not any({"f", "features"} & set(columns) for columns in written)
+
+
+def test_each_tree_has_one_vote(spark):
+    """Rows of equal features with mixed labels leave no leaf pure."""
+    rng = np.random.default_rng(9)
+    rows = [(int(x), int(y), float(rng.random() < 0.35 + 0.05 * x)) for x, y in rng.integers(0, 4, (300, 2))]
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(spark.createDataFrame(rows, "x int, y int, label double"))
+    forest = RandomForestClassifier(numTrees=25, maxDepth=8, featureSubsetStrategy="1", seed=4).fit(data)
+    got = {(r["x"], r["y"]): r["high"] for r in with_votes(forest, data, "high").collect()}
+    assert got == {(x, y): sum(tree.predict(Vectors.dense(x, y)) for tree in forest.trees) for x, y in got}
+    shares = {(r["x"], r["y"]): r["prediction"] for r in forest.transform(data).collect()}
+    assert any((2 * votes > 25) != shares[cell] for cell, votes in got.items())
+
+
 def test_forests_beat_the_majority_class_on_a_bounded_sample(spark):
     rows = plan.forest_predictions(_points(spark, 200), trees=(100,), max_training_rows=150).collect()
     assert len(rows) == 200 * 2
