@@ -20,7 +20,7 @@ def _model_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_assign(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each product's k-means cluster and centre on unscaled sugars and fiber."""
-    return plan.fit_assign(_model_table(spark, folder), ("sugars", "fiber"), k)
+    return plan.fit_assign(_model_table(spark, folder), ("sugars", "fiber"), k).select("fdc_id", "cluster", "center")
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,43 +16,35 @@ work is linear in the rows times the number of clusters:
   range partition plus per-partition offsets, so no task holds more than
   its range.
 
+The distances from a row to all clusters stand in one array of the row, so that nothing is regrouped once
+they are known.
+
 Any number of labellings ("schemes", e.g. one per k of a sweep) are scored
-in the same pass.  Input columns: scheme, fdc_id, cluster and the features.
+in the same pass.  Input columns: scheme, fdc_id, cluster and the features; the input is read a few times
+and should be a written table or a cheap selection from one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutriframe.session import dimension, materialize
 
 
-def _score(totals: DataFrame) -> DataFrame:
-    """From (scheme, fdc_id, cluster, _cl, n_c, total_c) rows to per-row silhouettes."""
-    own = F.col("_cl") == F.col("cluster")
-    mean_other = F.when(~own & (F.col("n_c") > 0), F.col("total_c") / F.col("n_c"))
-    per_row = totals.groupBy("scheme", "fdc_id", "cluster").agg(
-        F.max(F.when(own, F.col("n_c"))).alias("_n_own"),
-        F.max(F.when(own, F.col("total_c"))).alias("_own_total"),
-        F.min(mean_other).alias("_b"),
-    )
-    a = F.col("_own_total") / (F.col("_n_own") - 1)
-    b = F.col("_b")
-    s = (
-        F.when((F.col("_n_own") <= 1) | b.isNull(), F.lit(0.0))
-        .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    return per_row.select("scheme", "fdc_id", "cluster", s.alias("silhouette"))
+def _silhouette(n: Column, total: Column, b: Column) -> Column:
+    """From the size of the own cluster, the total distance to it, and the smallest mean distance to another."""
+    a = total / (n - 1)
+    return F.when((n <= 1) | b.isNull() | ((a == 0) & (b == 0)), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
 
 
-def _summary(per_row: DataFrame) -> DataFrame:
-    return per_row.groupBy("scheme").agg(
+def _summary(measured: DataFrame) -> DataFrame:
+    """Per scheme: rows, clusters that have any, and the mean silhouette."""
+    return measured.groupBy("scheme").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("cluster").alias("n_groups"),
+        F.size(F.collect_set("cluster")).cast("bigint").alias("n_groups"),
         F.avg("silhouette").alias("silhouette"),
     )
 
@@ -61,81 +53,74 @@ def squared_silhouette(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Mean squared-Euclidean silhouette per scheme: scheme, n_rows, n_groups, silhouette."""
     features = list(features)
     means = points.agg(*[F.avg(f).alias(f) for f in features]).first()
-    centred = points.select(
-        "scheme", "fdc_id", "cluster", *[(F.col(f) - F.lit(float(means[f] or 0.0))).alias(f) for f in features]
-    )
-    centred = materialize(centred, "silhouette_points")
+    centred = points.select("scheme", "cluster", *[(F.col(f) - F.lit(float(means[f] or 0.0))).alias(f) for f in features])
     norm = sum((F.col(f) * F.col(f) for f in features), F.lit(0.0))
-    stats = centred.groupBy("scheme", F.col("cluster").alias("_cl")).agg(
-        F.count(F.lit(1)).alias("n_c"),
-        F.sum(norm).alias("q_c"),
-        *[F.sum(f).alias(f"s_{f}") for f in features],
+    sums = centred.groupBy("scheme", F.col("cluster").alias("label")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(norm).alias("squares"), *[F.sum(f).alias(f"sum_{f}") for f in features]
     )
-    joined = centred.join(dimension(stats), "scheme")
-    dot = sum((F.col(f) * F.col(f"s_{f}") for f in features), F.lit(0.0))
-    total = F.col("n_c") * norm - F.lit(2.0) * dot + F.col("q_c")
-    totals = joined.select("scheme", "fdc_id", "cluster", "_cl", "n_c", F.greatest(total, F.lit(0.0)).alias("total_c"))
-    return _summary(_score(totals))
+    clusters = sums.groupBy("scheme").agg(F.collect_list(F.struct(*sums.columns[1:])).alias("clusters"))
+
+    def distance(c: Column) -> Column:
+        dot = sum((F.col(f) * c[f"sum_{f}"] for f in features), F.lit(0.0))
+        total = F.greatest(c["n"] * norm - 2 * dot + c["squares"], F.lit(0.0))
+        return F.struct(c["label"].alias("label"), c["n"].alias("n"), total.alias("total"))
+
+    # One row per labelling.
+    joined = centred.join(dimension(clusters), "scheme")
+    measured = joined.select("scheme", "cluster", F.transform("clusters", distance).alias("distances"))
+    own = F.filter("distances", lambda c: c["label"] == F.col("cluster"))[0]
+    others = F.filter("distances", lambda c: c["label"] != F.col("cluster"))
+    b = F.array_min(F.transform(others, lambda c: c["total"] / c["n"]))
+    return _summary(measured.select("scheme", "cluster", _silhouette(own["n"], own["total"], b).alias("silhouette")))
 
 
 def _running_totals(df: DataFrame, part: Sequence[str], order: str, cols: Sequence[str], label: str) -> DataFrame:
-    """Add ``cum_<col>``: sums of ``cols`` over rows with order value <= this row's, within ``part``.
+    """Add ``cum_<col>``, the sum over rows of ``part`` up to this one's order value, and ``all_<col>``, that over all of them.
 
-    Rows are range-partitioned on (part, order); each task sums its own range
-    and adds the totals of the earlier ranges of the same part (one small
-    row per range and part).
+    Rows are range-partitioned on (part, order); each task sums its own range and adds the totals of the
+    earlier ranges of the same part (one small row per range and part).
     """
     spark = df.sparkSession
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tagged = materialize(
-        df.repartitionByRange(n_parts, *part, order).withColumn("_range", F.spark_partition_id()), label
-    )
+    tagged = materialize(df.repartitionByRange(n_parts, *part, order).withColumn("_range", F.spark_partition_id()), label)
     per_range = tagged.groupBy(*part, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    earlier = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*part)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        *part, "_range", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in cols]
+        *part,
+        "_range",
+        *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in cols],
+        *[F.sum(f"_t_{c}").over(whole).alias(f"all_{c}") for c in cols],
     )
     inside = Window.partitionBy(*part, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = tagged.select("*", *[F.sum(c).over(inside).alias(f"_r_{c}") for c in cols])
     return running.join(dimension(offsets, 1_000_000), [*part, "_range"]).select(
-        *[c for c in df.columns], *[(F.col(f"_r_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols]
+        *df.columns, *[(F.col(f"_r_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols], *[f"all_{c}" for c in cols]
     )
 
 
 def manhattan_silhouette(points: DataFrame, features: Sequence[str], n_clusters: int) -> DataFrame:
     """Mean Manhattan silhouette per scheme; clusters are numbered 0..n_clusters-1 (or any subset)."""
-    features = list(features)
-    points = materialize(points.select("scheme", "fdc_id", "cluster", *features), "manhattan_points")
-    feats = F.array(*[F.struct(F.lit(i).alias("j"), F.col(f).cast("double").alias("v")) for i, f in enumerate(features)])
-    long = points.select("scheme", "fdc_id", "cluster", F.explode(feats).alias("fv")).select(
-        "scheme", "fdc_id", "cluster", "fv.j", "fv.v"
-    )
-    ks = range(n_clusters)
-    per_value = long.groupBy("scheme", "j", "v").agg(
+    features, ks = list(features), range(n_clusters)
+    points = points.select("scheme", "cluster", *[F.col(f).cast("double").alias(f) for f in features])
+    values = F.array(*[F.struct(F.lit(i).alias("j"), F.col(f).alias("v")) for i, f in enumerate(features)])
+    per_value = points.select("scheme", "cluster", F.inline(values)).groupBy("scheme", "j", "v").agg(
         *[F.count_if(F.col("cluster") == c).alias(f"m{c}") for c in ks],
         *[F.sum(F.when(F.col("cluster") == c, F.col("v")).otherwise(0.0)).alias(f"s{c}") for c in ks],
     )
-    cols = [f"m{c}" for c in ks] + [f"s{c}" for c in ks]
-    cum = _running_totals(per_value, ["scheme", "j"], "v", cols, "manhattan_ranges")
-    totals = per_value.groupBy("scheme", "j").agg(*[F.sum(c).alias(f"T{c}") for c in cols])
-    table = cum.join(dimension(totals, 1_000_000), ["scheme", "j"])
-    dist = [
-        (F.col("v") * (2 * F.col(f"cum_m{c}") - F.col(f"Tm{c}")) + F.col(f"Ts{c}") - 2 * F.col(f"cum_s{c}")).alias(
-            f"d{c}"
-        )
-        for c in ks
-    ]
+    table = _running_totals(per_value, ["scheme", "j"], "v", [*(f"m{c}" for c in ks), *(f"s{c}" for c in ks)], "manhattan_ranges")
+    away = lambda c: F.col("v") * (2 * F.col(f"cum_m{c}") - F.col(f"all_m{c}")) + F.col(f"all_s{c}") - 2 * F.col(f"cum_s{c}")
+    table = materialize(table.select("scheme", "j", "v", F.array(*map(away, ks)).alias("away")), "manhattan_distances")
     # A value such as 0 may belong to most products; a table of few distinct values is sent to them instead.
-    lookup = dimension(materialize(table.select("scheme", "j", "v", *dist), "manhattan_distances"), 300_000)
-    per_point = (
-        long.join(lookup, ["scheme", "j", "v"])
-        .groupBy("scheme", "fdc_id", "cluster")
-        .agg(*[F.sum(f"d{c}").alias(f"d{c}") for c in ks])
-    )
-    sizes = points.groupBy("scheme").agg(*[F.count_if(F.col("cluster") == c).alias(f"n{c}") for c in ks])
-    with_sizes = per_point.join(dimension(sizes), "scheme")
-    rows = F.array(*[F.struct(F.lit(c).alias("_cl"), F.col(f"n{c}").alias("n_c"), F.col(f"d{c}").alias("total_c")) for c in ks])
-    totals_long = with_sizes.select("scheme", "fdc_id", "cluster", F.explode(rows).alias("t")).select(
-        "scheme", "fdc_id", "cluster", "t._cl", "t.n_c", F.greatest(F.col("t.total_c"), F.lit(0.0)).alias("total_c")
-    )
-    return _summary(_score(totals_long))
+    table = dimension(table, 300_000)
+    measured = points
+    for i, f in enumerate(features):
+        measured = measured.join(table.where(F.col("j") == i).select("scheme", F.col("v").alias(f), F.col("away").alias(f"away{i}")), ["scheme", f])
+    sizes = points.groupBy("scheme").agg(F.array(*[F.count_if(F.col("cluster") == c) for c in ks]).alias("sizes"))
+    total = lambda c: F.greatest(sum((F.col(f"away{i}")[c] for i in range(len(features))), F.lit(0.0)), F.lit(0.0))
+    measured = measured.join(dimension(sizes), "scheme").select("scheme", "cluster", "sizes", F.array(*map(total, ks)).alias("totals"))
+    mean = lambda c: F.when((F.col("cluster") != c) & (F.col("sizes")[c] > 0), F.col("totals")[c] / F.col("sizes")[c])
+    # least() passes over the nulls of the own and of empty clusters.
+    b = F.least(*map(mean, ks), F.lit(None).cast("double"), F.lit(None).cast("double"))
+    own = lambda column: F.element_at(column, F.col("cluster") + 1)
+    return _summary(measured.select("scheme", "cluster", _silhouette(own("sizes"), own("totals"), b).alias("silhouette")))

@@ -39,7 +39,7 @@ def assembled(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
 def fit_assign(
     rows: DataFrame, features: tuple[str, ...], k: int, seed: int = 42, data: DataFrame | None = None
 ) -> DataFrame:
-    """fdc_id, cluster (0..k-1) and the coordinates of the cluster's centre.
+    """fdc_id, cluster (0..k-1), the coordinates of the cluster's centre, and the row's own.
 
     ``data`` is ``assembled(rows, features)`` when the caller already holds
     it (persisted for several fits).
@@ -54,13 +54,14 @@ def fit_assign(
         "fdc_id",
         F.col("prediction").cast("int").alias("cluster"),
         F.element_at(table, F.col("prediction") + 1).alias("center"),
+        *features,
     )
 
 
 def sweep_assignments(model_table: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Cluster labels of every row for every (feature set, k) of the sweep, written once.
 
-    Columns: features, k, scheme (a number per labelling), fdc_id, cluster.
+    Columns: features, k, scheme (a number per labelling), fdc_id, cluster, and the columns clustered by.
     """
     rows = materialize(
         model_table.select("fdc_id", *sorted({c for cols in FEATURE_SETS.values() for c in cols})), "cluster_input"
@@ -71,24 +72,23 @@ def sweep_assignments(model_table: DataFrame, seed: int = 42, parallelism: int =
     # a lost block is rebuilt from the written input.
     inputs = {name: assembled(rows, cols).persist(StorageLevel.MEMORY_AND_DISK) for name, cols in FEATURE_SETS.items()}
 
-    def run(item):
-        name, k = item
-        labels = fit_assign(rows, FEATURE_SETS[name], k, seed, data=inputs[name]).select("fdc_id", "cluster")
+    def run(scheme: int) -> DataFrame:
+        name, k = plan[scheme]
+        labels = fit_assign(rows, FEATURE_SETS[name], k, seed, data=inputs[name]).drop("center")
         # Written before the shared input is released.
-        return materialize(labels.select(F.lit(name).alias("features"), F.lit(k).alias("k"), "*"), "cluster_labels")
+        written = materialize(labels, "cluster_labels")
+        return written.select(F.lit(name).alias("features"), F.lit(k).alias("k"), F.lit(scheme).alias("scheme"), "*")
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            parts = list(pool.map(run, plan))
+            parts = list(pool.map(run, range(len(plan))))
     finally:
         for data in inputs.values():
             data.unpersist()
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    schemes = F.create_map(*[x for i, (n, k) in enumerate(plan) for x in (F.lit(f"{n}:{k}"), F.lit(i))])
-    out = out.withColumn("scheme", schemes[F.concat_ws(":", "features", F.col("k").cast("string"))])
-    return materialize(out.join(rows, "fdc_id"), "cluster_sweep_labels")
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
 
 
 def sweep_scores(labels: DataFrame) -> DataFrame:
