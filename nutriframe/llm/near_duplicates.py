@@ -9,9 +9,11 @@
 4. The others are confirmed on the full sets, best estimates first.  Once a document is linked, its pairs
    within the same component need no check.
 5. Some buckets still hold several components: a document may be like a few members and unlike every
-   hub.  There the sketches of all documents outside the bucket's largest component are compared with
-   those of all its members, in blocks.  A link can then be missed only by chance: at a similarity of
-   exactly 0.75, about 5 pairs in a million share no bucket and 2 in 10,000 have too low an estimate.
+   hub.  All documents outside the largest component of such a bucket form a family with that component and
+   are compared with the whole family, in blocks: sketches first, then the full sets of pairs that look
+   alike and are still apart.  Blocks return links, at most one for each component they join, and never
+   pairs.  A link can then be missed only by chance: at a similarity of exactly 0.75, about 5 pairs in a
+   million share no bucket and 2 in 10,000 have too low an estimate.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +37,12 @@ _SAMPLES, _BANDS, _ROWS, _BITS = 512, 32, 4, 1024
 _DIFFER = 2 * _SAMPLES * 0.25
 _FOLDING = (_BITS / 4 * (np.exp(4 * _DIFFER / _BITS) - 1) - _DIFFER) / (2 * _SAMPLES) ** 2
 _SLACK = 3.5 * float(0.75 * 0.25 / _SAMPLES + _FOLDING) ** 0.5
-#: Hubs of each bucket (0: all members), and pairs checked for each document (None: all), by round; a
-#: change of hubs starts a search.
-_ROUNDS = ((1, 1), (1, None), (4, None), (0, 1), (0, None))
+#: Hubs of each bucket, and how many pairs of a document each round checks (None: all that are still apart).
+#: What these rounds leave apart is compared within families.
+_HUBS, _ROUNDS = 1, (1, None)
 _MEMBERS = 500
-#: Rows of each side of a block of sketches.
-_BLOCK = 512
+#: Documents on each side of a block of a family.
+_BLOCK = 1024
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32) | np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, _SAMPLES, np.uint32)
@@ -120,46 +121,90 @@ def _hub_pairs(originals: DataFrame, hubs: int, percent: int) -> DataFrame:
     return both.where(fits).select("a", "b", estimate("sketch_a", "sketch_b").alias("estimate")).where(F.col("estimate") >= percent / 100 - _SLACK)
 
 
-def _block_pairs(originals: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a bucket whose sketches are alike, a outside the bucket's largest group and b in another group than a.
+def _overlap(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets, as sorted arrays, are similar enough."""
+    common = int((one[np.minimum(np.searchsorted(one, other), len(one) - 1)] == other).sum())
+    return 100 * common >= percent * (len(one) + len(other) - common)
 
-    A bucket is cut into blocks of about ``_BLOCK`` documents on either side, so its size is no limit.
-    Only pairs that pass leave a block.
-    """
+
+class _Block:
+    """Documents of a family that ask for their like, and the links found for them so far."""
+
+    def __init__(self, percent: int):
+        self.percent, self.ids, self.groups, self.sets, self.sketches, self.table, self.joined = percent, [], [], [], [], None, {}
+
+    def _root(self, group: int) -> int:
+        while (above := self.joined.get(group, group)) != group:
+            group = above
+        return group
+
+    def ask(self, doc_id: int, group: int, sketch: bytes, shingles: bytes) -> None:
+        self.ids.append(doc_id)
+        self.groups.append(group)
+        self.sets.append(np.frombuffer(shingles, np.uint64))
+        self.sketches.append(sketch)
+
+    def answer(self, doc_id: int, group: int, sketch: bytes, shingles: bytes) -> Iterator[tuple[int, int]]:
+        """Links between a document and those that ask, one for each component that they join."""
+        if self.table is None:
+            self.table = np.frombuffer(b"".join(self.sketches), np.uint64).reshape(len(self.ids), -1)
+            self.sizes = np.array(list(map(len, self.sets)))
+        own = np.frombuffer(shingles, np.uint64)
+        alike = sketch_similarity(self.table, np.frombuffer(sketch, np.uint64)) >= self.percent / 100 - _SLACK
+        alike &= 100 * np.minimum(self.sizes, len(own)) >= self.percent * np.maximum(self.sizes, len(own))
+        for i in np.flatnonzero(alike):
+            one, other = self._root(self.groups[i]), self._root(group)
+            if one != other and _overlap(self.sets[i], own, self.percent):
+                self.joined[one] = other
+                yield self.ids[i], doc_id
+
+
+def _family_links(documents: DataFrame, originals: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups which still share buckets."""
     rows = originals.select(F.explode("bands").alias("bucket"), "doc_id", "group")
-    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket")
-    mixed = sizes.agg(F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("n_outer"), F.max_by("group", F.struct("n", "group")).alias("main"))
-    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
-    mixed = materialize(mixed.where("n_outer > 0").select("bucket", "main", blocks("n").alias("columns"), blocks("n_outer").alias("lines")), "mixed_buckets")
-    met = rows.join(dimension(mixed, 1_000_000), "bucket").join(originals.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    counts = rows.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("family"), F.count("*").alias("groups")).where("groups > 1")
+    asking = materialize(rows.join(mixed.select("bucket", "family"), "bucket").where("group != family").select("family", "doc_id").distinct(), "asking")
+    families = asking.groupBy("family").agg(F.count("*").alias("n_asking"))
+    inside = originals.select(F.col("group").alias("family"), "doc_id").join(dimension(families.select("family"), 1_000_000), "family", "left_semi")
+    members = asking.unionByName(inside)
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("columns")).join(families, "family")
+    blocks = dimension(materialize(blocks.select("family", "columns", F.ceil(F.col("n_asking") / _BLOCK).cast("int").alias("lines")), "families"), 1_000_000)
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    member = F.struct("doc_id", "group", "n_shingles", "sketch", (F.col("group") != F.col("main")).alias("outer"), "asks")
-    asking = met.where("group != main").select("*", F.lit(True).alias("asks"), place("lines").alias("line"), every("columns").alias("column"))
-    asked = met.select("*", F.lit(False).alias("asks"), every("lines").alias("line"), place("columns").alias("column"))
-    block = asking.unionByName(asked).groupBy("bucket", "line", "column").agg(F.collect_list(member).alias("members"))
+    asks = asking.join(blocks, "family").select("family", "doc_id", F.lit(False).alias("answers"), place("lines").alias("line"), every("columns").alias("column"))
+    answers = members.join(blocks, "family").select("family", "doc_id", F.lit(True).alias("answers"), place("columns").alias("column"), every("lines").alias("line"))
+    places = materialize(asks.unionByName(answers), "family_places")
+
+    sets = _sets(documents, places, size).join(originals.select("doc_id", "group", "sketch"), "doc_id")
+    key = ["family", "line", "column"]
+    met = places.join(sets, "doc_id").repartition(*key).sortWithinPartitions(*key, "answers")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, block = None, None
         for batch in batches:
-            members = batch.column("members")
-            offsets, rows = members.offsets.to_numpy(), members.values
-            ids, groups, sizes, outer, asks = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "group", "n_shingles", "outer", "asks"))
-            sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for start, end in zip(offsets, offsets[1:]):
-                at = np.arange(start, end)
-                others = at[~asks[start:end]]
-                for one in at[asks[start:end]]:
-                    # Two documents outside the largest group meet twice; the larger id asks.
-                    fits = (groups[others] != groups[one]) & (~outer[others] | (ids[others] < ids[one]))
-                    fits &= 100 * np.minimum(sizes[others], sizes[one]) >= percent * np.maximum(sizes[others], sizes[one])
-                    near = others[fits]
-                    alike = sketch_similarity(sketches[near], sketches[one])
-                    good = alike >= percent / 100 - _SLACK
-                    found.append((np.full(good.sum(), ids[one]), ids[near[good]], alike[good]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["a", "b", "estimate"])
-
-    return block.select("members").mapInArrow(compare, "a bigint, b bigint, estimate double").distinct()
+            links = []
+            for *here, answers, doc_id, group, sketch, shingles in zip(*(batch[c] for c in (*key, "answers", "doc_id", "group", "sketch", "shingles"))):
+                if here != at:
+                    at, block = here, _Block(percent)
+                if answers:
+                    links += block.answer(doc_id, group, sketch, shingles) if block.ids else ()
+                else:
+                    block.ask(doc_id, group, sketch, shingles)
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return met.mapInPandas(compare, "a bigint, b bigint")
+
+
+def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(doc_id, shingles) of the documents that ``wanted`` names."""
+
+    @F.pandas_udf("binary")
+    def shingle_set(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in _shingle_sets(texts.tolist(), size)], dtype=object)
+
+    ids = dimension(wanted.select("doc_id").distinct(), 2_000_000)
+    return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("shingles"))
 
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -173,12 +218,7 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, size: int, percent: int)
     hubs = places.select(F.col("b").alias("doc_id"), F.col("b").alias("hub"), F.explode(F.sequence(F.lit(0), "last")).alias("place"))
     sent = materialize(members.unionByName(hubs), "set_requests")
 
-    @F.pandas_udf("binary")
-    def shingle_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for s in _shingle_sets(texts.tolist(), size)], dtype=object)
-
-    ids = dimension(sent.select("doc_id").distinct(), 2_000_000)
-    sets = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("shingles"))
+    sets = _sets(documents, sent, size)
     met = sets.join(dimension(sent, 2_000_000), "doc_id").select("hub", "place", (F.col("doc_id") != F.col("hub")).alias("member"), "doc_id", "shingles")
     met = met.repartition("hub", "place").sortWithinPartitions("hub", "place", "member")
 
@@ -191,9 +231,7 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, size: int, percent: int)
                 if not member:
                     whole = own
                     continue
-                at = np.minimum(np.searchsorted(whole, own), len(whole) - 1)
-                common = int((whole[at] == own).sum())
-                if 100 * common >= percent * (len(whole) + len(own) - common):
+                if _overlap(whole, own, percent):
                     links.append((doc_id, hub))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -212,16 +250,18 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_words
     filled = signed.where("n_shingles > 0")
     originals = filled.groupBy("digest").agg(F.min_by(F.struct("n_shingles", "bands", "sketch"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
     originals = materialize(originals.select("doc_id", "s.*", "digest"), "originals")
-    grouped, links, pairs, searched = originals.withColumn("group", F.col("doc_id")), None, None, None
-    for hubs, most in _ROUNDS:
-        if hubs != searched:
-            pairs, searched = materialize(_hub_pairs(grouped, hubs, percent) if hubs else _block_pairs(grouped, percent), "pairs"), hubs
-        group = lambda side: grouped.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"))
-        apart = pairs.join(group("a"), "a").join(group("b"), "b").where("group_a != group_b")
-        if most:
-            best = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
-            apart = apart.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
-        found = _confirmed(documents, materialize(apart.select("a", "b"), "open_pairs"), shingle_words, percent)
+    grouped, links = originals.withColumn("group", F.col("doc_id")), None
+    pairs = materialize(_hub_pairs(grouped, _HUBS, percent), "pairs")
+    for most in (*_ROUNDS, "families"):
+        if most == "families":
+            found = materialize(_family_links(documents, grouped, shingle_words, percent), "family_links")
+        else:
+            group = lambda side: grouped.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"))
+            apart = pairs.join(group("a"), "a").join(group("b"), "b").where("group_a != group_b")
+            if most:
+                best = Window.partitionBy("a").orderBy(F.desc("estimate"), "b")
+                apart = apart.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most)
+            found = _confirmed(documents, materialize(apart.select("a", "b"), "open_pairs"), shingle_words, percent)
         groups = connected_components(found if links is None else links.unionByName(found))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = groups.withColumnRenamed("node", "doc_id")

@@ -46,10 +46,10 @@ def test_components_of_a_path_a_star_and_repeated_links(spark):
     assert got == dict.fromkeys(range(21), 0) | dict.fromkeys(range(100, 120), 100)
 
 
-@pytest.mark.parametrize("search", ["hubs and blocks", "small blocks only"])
+@pytest.mark.parametrize("search", ["hubs and families", "small blocks of families only"])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, search):
-    if search == "small blocks only":
-        monkeypatch.setattr(near_duplicates, "_ROUNDS", ((0, 1), (0, None)))
+    if search == "small blocks of families only":
+        monkeypatch.setattr(near_duplicates, "_ROUNDS", ())
         monkeypatch.setattr(near_duplicates, "_BLOCK", 3)
     rng = random.Random(5)
     texts = [None, "", " \t", "one two", "One  two", "x " * 5000]
@@ -71,6 +71,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, search):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_rows_of_the_near_duplicate_search_grow_with_the_group_not_its_square(spark, monkeypatch):
+    """Copies with so many edits that about half of them are unlike any one hub."""
+    rng, sizes, write = random.Random(8), {}, near_duplicates.materialize
+    base = _words(rng, 100)
+    copies = []
+    for _ in range(800):
+        copy = list(base)
+        for at in rng.sample(range(100), rng.randrange(6)):
+            copy[at] = "new" + str(rng.randrange(9999))
+        copies.append(" ".join(copy))
+    for n in (400, 800):
+        counts = sizes.setdefault(n, [])
+        monkeypatch.setattr(near_duplicates, "materialize", lambda df, label: (table := write(df, label), counts.append(table.count()))[0])
+        near_duplicate_groups(spark.createDataFrame(list(enumerate(copies[:n])), DOCS)).count()
+    assert max(sizes[800]) < 2.5 * max(sizes[400]) and sum(sizes[800]) < 2.5 * sum(sizes[400])
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
