@@ -12,7 +12,7 @@ from nutriframe.llm.decontamination import benchmark_hits
 from nutriframe.llm.embedding_links import embedding_groups
 from nutriframe.llm.line_dedup import drop_repeated_lines
 from nutriframe.llm.near_duplicates import near_duplicate_groups
-from nutriframe.llm.packing import pack_documents
+from nutriframe.llm.packing import Limits, pack_documents
 from nutriframe.llm.quality import quality_score, train_quality
 from nutriframe.llm.secret_scan import KINDS, secret_spans, train_secrets
 from nutriframe.llm.text_batches import use_small_batches
@@ -49,7 +49,8 @@ def default_pieces() -> str:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens; one row per piece, its ids as a checksum."""
-    pieces = pack_documents(table(spark, folder, "documents"), default_ranks())
+    # As many segments as tokens, so that very short documents leave no padding.
+    pieces = pack_documents(table(spark, folder, "documents"), default_ranks(), Limits(segments=1024))
     return pieces.select("doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -16,12 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Terms that block an address by themselves.
-STRICT_TERMS = ("porn", "xxx", "casino", "escort", "viagra", "hentai", "camgirls", "free-bets", "cheap-pills", "spam-farm", "payday-loans", "warez")
-#: Terms that block an address when enough different ones meet.
-SOFT_TERMS = (
-    "adult", "sex", "sexy", "nude", "bet", "bets", "betting", "poker", "slots", "jackpot", "pills", "pharmacy", "cheap", "free", "loan", "loans",
-    "crack", "keygen", "torrent", "spam", "farm", "ads", "track", "tracker", "click", "clicks", "popup", "affiliate", "replica", "dating",
-)
+STRICT_TERMS = ("porn", "xxx", "casino", "escorts", "viagra", "cialis", "hentai", "camgirls", "payday-loans", "warez")
+#: Terms that block an address when enough different ones meet.  Everyday words of shops and news are left out.
+SOFT_TERMS = ("sex", "sexy", "nude", "erotic", "fetish", "bet", "bets", "betting", "gambling", "poker", "slots", "jackpot", "roulette", "keygen", "torrent")
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from nutriframe.llm import chat_format, near_duplicates, secret_scan, url_filter, warc
+from nutriframe.llm import chat_format, jobs, near_duplicates, secret_scan, url_filter, warc
 from nutriframe.llm.components import connected_components
 from nutriframe.llm.decontamination import benchmark_hits
 from nutriframe.llm.embedding_links import embedding_groups
@@ -188,6 +188,21 @@ def test_secrets_without_digits(spark):
     assert [r["t"] for r in rows] == [cue + "[SECRET] then go" for cue in secrets] + plain
 
 
+def test_harmless_addresses_are_allowed(spark):
+    urls = [
+        "http://farm.example/organic/cheap-eggs", "http://clinic.example/pharmacy/pills", "http://news.example.org/free-online-ads", "http://shop.example/item?click=1&track=abc",
+        "http://school.example/adult-education/free-courses", "http://bank.example/loans/cheap-home-loans", "http://essex.example/sussex", "http://museum.example/nude-painting",
+    ]
+    got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).collect()
+    assert {r["verdict"] for r in got} == {"allow"}
+
+
+def test_very_short_documents_leave_little_padding(spark, tmp_path):
+    spark.createDataFrame([(i, "a") for i in range(3000)], DOCS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = jobs.packed_documents(spark, str(tmp_path)).collect()
+    assert sum(r["length"] for r in pieces) == 6000 and len({r["sequence_id"] for r in pieces}) == 6
+
+
 def test_url_terms_in_query_and_fragment(spark):
     urls = ["http://a.example.org/?category=casino", "http://a.example.org/x#Poker-slots", "http://a.example.org?page=2&ref=x#top"]
     got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).orderBy("page_id").collect()
