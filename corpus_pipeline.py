@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nutriframe.llm.decontamination import benchmark_hits
 from nutriframe.llm.jobs import default_ranks, table
 from nutriframe.llm.near_duplicates import near_duplicate_groups
-from nutriframe.llm.packing import pack_documents
+from nutriframe.llm.packing import Limits, pack_documents
 from nutriframe.llm.quality import quality_score, train_quality
 from nutriframe.llm.secret_scan import redacted, train_secrets
 from nutriframe.llm.text_batches import use_small_batches
@@ -60,7 +60,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens; one row per piece, with its ids."""
     use_small_batches(spark)
-    return pack_documents(docs, default_ranks())
+    return pack_documents(docs, default_ranks(), Limits(segments=1024))
 
 
 STAGES = [
