@@ -20,7 +20,10 @@ class ChainModel:
     transition: np.ndarray
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return self.emission[features].sum(axis=1)
+        total = np.zeros((len(features), self.emission.shape[1]))
+        for column in features.T:
+            total += self.emission.take(column, axis=0)
+        return total
 
 
 def _steps(offsets: np.ndarray) -> list[np.ndarray]:
@@ -55,13 +58,12 @@ def marginals(model: ChainModel, features: np.ndarray, offsets: np.ndarray) -> n
     return both / both.sum(axis=1, keepdims=True)
 
 
-def viterbi(model: ChainModel, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The most probable state sequence of every chain."""
-    best = model.scores(features) if len(features) else np.zeros((0, len(model.transition)))
+def _decode(transition: np.ndarray, best: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Viterbi on the scores ``best``, which it overwrites."""
     came = np.zeros(best.shape, np.int64)
     steps = _steps(offsets)
     for at in steps[1:]:
-        ways = best[at - 1][:, :, None] + model.transition
+        ways = best[at - 1][:, :, None] + transition
         came[at] = ways.argmax(axis=1)
         best[at] += ways.max(axis=1)
     states = best.argmax(axis=1)
@@ -70,6 +72,35 @@ def viterbi(model: ChainModel, features: np.ndarray, offsets: np.ndarray) -> np.
     return states
 
 
+def viterbi(model: ChainModel, features: np.ndarray, offsets: np.ndarray, rest: int = 0) -> np.ndarray:
+    """The most probable state sequence of every chain.
+
+    Where the state ``rest`` leads by more than any neighbours could make up for, it is part of the best
+    sequence.  Such positions cut long chains into short ones that are decoded side by side.
+    """
+    if not len(features):
+        return np.zeros(0, np.int64)
+    scores, move = model.scores(features), model.transition
+    before = (move - move[:, [rest]]).max(axis=0)
+    after = (move - move[rest]).max(axis=1)
+    lead = scores[:, [rest]] - scores - np.maximum(before, 0) - np.maximum(after, 0)
+    lead[:, rest] = np.inf
+    sure = (lead > 0).all(axis=1)
+    first = np.zeros(len(scores) + 1, bool)
+    first[offsets] = True
+    open_, near = ~sure, ~sure
+    near[1:] |= open_[:-1] & ~first[1:-1]
+    near[:-1] |= open_[1:] & ~first[1:-1]
+    kept = np.flatnonzero(near)
+    states = np.full(len(scores), rest)
+    if len(kept):
+        part = scores[kept]
+        part[sure[kept][:, None] & (np.arange(scores.shape[1]) != rest)] = -np.inf
+        starts = np.flatnonzero(first[kept] | (np.diff(kept, prepend=-2) > 1))
+        states[kept] = _decode(move, part, np.append(starts, len(kept)))
+    return states
+
+
 def fit(
     features: np.ndarray, states: np.ndarray, offsets: np.ndarray, n_features: int, n_states: int,
     steps: int = 80, rate: float = 0.1, penalty: float = 1e-4,

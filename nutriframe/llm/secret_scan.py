@@ -1,19 +1,16 @@
 """Secrets in text: fixed patterns, and a conditional random field that finds further ones.
 
-The field tags tokens as secret begin, inside or outside.  Features are a token's shape, its neighbours
-and how much of the file looks like settings or code.  It is decoded (by Viterbi) around tokens of at least
-eight characters that hold a digit or follow a word that announces secrets, and around long tokens of mixed
-case; every other token is outside by definition.
+The field tags every token of a text as secret begin, inside or outside, line by line, and is decoded by
+Viterbi.  Features are a token's shape, its neighbours and how much of the file looks like settings or code.
 """
 
 from __future__ import annotations
 
-import math
 import random
 import re
 import string
-import zlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,15 +26,22 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CHARS = r"A-Za-z0-9+/_.=\-"
 _LONG = re.compile(rf"[{_CHARS}]{{8,}}")
-#: A whole token with a digit and at least eight characters, or one of sixteen with a capital after a small letter.
-_CANDIDATE = re.compile(rf"(?<![{_CHARS}])(?:(?=[A-Za-z+/_.=\-]*[0-9])[{_CHARS}]{{8,}}|(?=[A-Z+/_.=\-]*[a-z][a-z+/_.=\-]*[A-Z])[{_CHARS}]{{16,}})")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_\-]+|[=.:\"'@,;]|[^\sA-Za-z0-9+/_\-=.:\"'@,;]+")
-#: Characters of context that the field sees on each side of a candidate.
-_CONTEXT = 60
-_CUES = re.compile(r"pass|pwd|secret|token|key|auth|cred|bearer|private|signature", re.I)
-#: A word that announces secrets, and the token of at least eight characters after it.
-_ANNOUNCED = re.compile(rf"(?:{_CUES.pattern})[A-Za-z_]{{0,20}}[\"']?[\s:=]{{1,4}}[\"']?[{_CHARS}]{{8,}}", re.I)
-_CAPITAL = re.compile(r"[a-z][A-Z]")
+#: Words that announce secrets; a token that holds one is a cue, as is the token "pw".
+_CUES = (b"pass", b"pwd", b"secret", b"token", b"key", b"auth", b"cred", b"bearer", b"private", b"signature", b"login", b"pw")
+_LOWER, _UPPER, _DIGITS, _JOINERS, _MARKS = (np.frombuffer(s.encode(), np.uint8) for s in (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-", "=.:\"'@,;"))
+#: Class of each ASCII character: 0 white space, 1 word, 2 a mark that is a token by itself, 3 others.
+_CLASS = np.full(256, 3, np.uint8)
+_CLASS[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = 0
+_CLASS[np.concatenate([_LOWER, _UPPER, _DIGITS, _JOINERS])] = 1
+_CLASS[_MARKS] = 2
+#: One bit for each letter and digit, and one each for joining characters and all others.
+_BIT = np.full(256, 1 << 63, np.uint64)
+_BIT[np.concatenate([_LOWER, _UPPER, _DIGITS])] = np.uint64(1) << np.arange(62, dtype=np.uint64)
+_BIT[_JOINERS] = 1 << 62
+_SMALL, _CAPITAL, _JOINER = (np.bitwise_or.reduce(_BIT[part]) for part in (_LOWER, _UPPER, _JOINERS))
+_HEX_DIGIT = np.bitwise_or.reduce(_BIT[np.concatenate([_LOWER[:6], _DIGITS])])
+_MARK_NUMBER = np.zeros(256, np.int64)
+_MARK_NUMBER[_MARKS] = 2 + np.arange(len(_MARKS))
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 _COLUMNS = 14
 _BUCKETS = 64
@@ -59,63 +63,82 @@ def in_order(spans: Sequence[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def _windows(text: str) -> list[tuple[int, int]]:
-    """Merged stretches around the candidates, cut where a line or a token ends."""
-    out: list[tuple[int, int]] = []
-    for first, last in sorted(m.span() for pattern in (_CANDIDATE, _ANNOUNCED) for m in pattern.finditer(text)):
-        start = max(text.rfind("\n", max(0, first - _CONTEXT), first) + 1, first - _CONTEXT, 0)
-        while 0 < start < first and not text[start - 1].isspace():
-            start += 1
-        end = min(last + _CONTEXT // 3, len(text))
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
-def _shape(token: str) -> tuple[int, ...]:
-    """Length, character mix, shares of digits, variety and inner capitals of a token, each below the bucket count."""
-    n = len(token)
-    digits = sum(map(token.count, string.digits))
-    letters = set(token)
-    hexed = letters <= set("0123456789abcdef")
-    mix = bool(letters & set(string.ascii_lowercase)) + 2 * bool(letters & set(string.ascii_uppercase)) + 4 * (digits > 0) + 8 * hexed + 16 * bool(letters & set("+/_-")) + 32 * (not letters & set(string.ascii_letters + string.digits))
-    variety = len(letters) / n
-    return min(n, 40), mix, math.ceil(8 * digits / n), min(int(variety * 10), 10) + 12 * min(n // 8, 4), 32 * len(_CAPITAL.findall(token)) // n
-
-
-def _word_bucket(token: str) -> int:
-    """1 for a word that announces secrets, 2 to 12 for punctuation, else a hash of short words."""
-    if _CUES.search(token):
-        return 1
-    if len(token) == 1 and (at := "=.:\"'@,;".find(token)) >= 0:
-        return 2 + at
-    return 12 + (zlib.crc32(token.lower().encode()) % 50 if len(token) <= 6 and token.isalpha() else 50)
-
-
-def _features(text: str, windows: Sequence[tuple[int, int]]) -> tuple[list[list[int]], list[tuple[int, int]], list[int]]:
-    """Feature rows and positions of all tokens in the windows, and the number of tokens of each window."""
-    setting = sum(map(text.count, "={};")) * 200 // (len(text) + 1)
-    whole_file = min(setting, 7) + 8 * min(len(windows), 7)
-    rows, places, counts = [], [], []
-    for start, end in windows:
-        spots = [m.span() for m in _TOKEN.finditer(text, start, end)]
-        tokens = [text[a:b] for a, b in spots]
-        buckets = [0, 0, 0, *map(_word_bucket, tokens), 0, 0]
-        shapes = list(map(_shape, tokens))
-        for i, (a, _) in enumerate(spots):
-            cue = 1 in buckets[max(0, i - 1) : i + 3]
-            glued = i > 0 and spots[i - 1][1] == a
-            before = shapes[i - 1] if i else (0, 0, 0, 0, 0)
-            values = (*shapes[i], buckets[i + 3], buckets[i + 2], buckets[i + 1], buckets[i], buckets[i + 4], before[1], glued + 2 * cue, whole_file, min(shapes[i][0] // 4, 7) * 8 + shapes[i][2] // 2 + 4 * cue)
-            rows.append([min(v, _BUCKETS - 1) + k * _BUCKETS for k, v in enumerate(values)])
-        places += spots
-        counts.append(len(spots))
-    return rows, places, counts
-
-
-def _made_lines(count: int = 2500, seed: int = 11) -> list[tuple[str, list[tuple[int, int]]]]:
+def _cue_places(text: bytes) -> list[int]:
+    """Where the words that announce secrets begin in a lower-cased text."""
+    places = []
+    for word in _CUES:
+        at = text.find(word)
+        while at >= 0:
+            if len(word) > 2 or not (text[max(at - 1, 0) : at] + text[at + 2 : at + 3]).isalnum():
+                places.append(at)
+            at = text.find(word, at + 1)
+    return places
+
+
+@dataclass
+class Tokens:
+    """All tokens of some texts: feature rows, owning text, place in it, and where each line begins."""
+
+    features: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str | None]) -> Tokens:
+        whole = [t or "" for t in texts] or [""]
+        raw = "\n".join([*whole, ""]).encode("ascii", "replace")  # one byte for each code point
+        low = raw.lower()
+        chars, small = np.frombuffer(raw, np.uint8), np.frombuffer(low, np.uint8)
+        kinds = _CLASS[chars]
+        heads = np.flatnonzero((np.diff(kinds, prepend=np.uint8(9)) != 0) | (kinds == 2))
+        add = lambda values: np.add.reduceat(values, heads, dtype=np.int64) if len(heads) else np.zeros(0, np.int64)
+        length = np.diff(heads, append=len(chars))
+        token = kinds[heads] > 0
+        line = np.cumsum(add(chars == 0x0A))[token]
+        letters = np.bitwise_or.reduceat(_BIT[chars], heads) if len(heads) else np.zeros(0, np.uint64)
+        digits = add((chars >= 0x30) & (chars <= 0x39))
+        turns = add(np.append(False, (chars[1:] != small[1:]) & (chars[:-1] >= 0x61)))
+        code = add(small.astype(np.int64) ** 2 * (3 + 7 * (np.arange(len(chars)) - np.repeat(heads, length))))
+        has = lambda bits: (letters & bits) > 0
+        mix = has(_SMALL) + 2 * has(_CAPITAL) + 4 * (digits > 0) + 8 * ((letters & ~_HEX_DIGIT) == 0) + 16 * has(_JOINER) + 32 * ((letters >> np.uint64(62)) << np.uint64(62) == letters)
+        variety = np.bitwise_count(letters) * 10 // np.minimum(length, 62) + 12 * np.minimum(length // 8, 4)
+        word = (length <= 6) & ((letters & ~(_SMALL | _CAPITAL)) == 0)
+        bucket = np.where(word, 12 + code % 50, 62)
+        single = (length == 1) & (kinds[heads] == 2)
+        bucket[single] = _MARK_NUMBER[chars[heads[single]]]
+        bucket[np.searchsorted(heads, _cue_places(low), side="right") - 1] = 1
+        length, mix, digits, variety, capitals, bucket, starts = (
+            v[token] for v in (length, mix, -(-8 * digits // np.maximum(length, 1)), variety, 32 * turns // np.maximum(length, 1), bucket, heads)
+        )
+        ends, n = starts + length, len(starts)
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        offsets = np.append(first, n)
+        place = np.arange(n) - np.repeat(first, np.diff(offsets))
+
+        def before(values: np.ndarray, k: int) -> np.ndarray:
+            """The value k tokens earlier in the line, or 0."""
+            out = np.zeros_like(values)
+            out[k:] = values[: max(n - k, 0)]
+            return np.where(place >= k, out, 0)
+
+        edges = np.cumsum([0] + [len(t) + 1 for t in whole])
+        owners = np.searchsorted(edges, starts, side="right") - 1
+        after = np.where(np.append(place, 0)[1:] > 0, np.append(bucket, 0)[1:], 0)
+        cue = np.any([before(bucket, k) == 1 for k in range(1, 5)], axis=0)
+        glued = (place > 0) & (starts == np.append(-1, ends)[:-1])
+        setting = np.array([min(sum(map(t.count, "={};")) * 200 // (len(t) + 1), 7) for t in whole], np.int64)
+        odd = np.minimum(np.bincount(owners[(length >= 8) & (digits > 0)], minlength=len(whole)), 7)
+        columns = [
+            np.minimum(length, 40), mix, digits, variety, capitals, bucket, *(before(bucket, k) for k in (1, 2, 3)), after, before(mix, 1),
+            glued + 2 * cue, (setting + 8 * odd)[owners], np.minimum(length // 4, 7) * 8 + digits // 2 + 4 * cue,
+        ]
+        features = np.minimum(np.stack(columns, axis=1), _BUCKETS - 1) + np.arange(_COLUMNS) * _BUCKETS
+        return cls(features, owners, starts - edges[owners], ends - edges[owners], offsets)
+
+
+def _made_lines(count: int = 3000, seed: int = 11) -> list[tuple[str, list[tuple[int, int]]]]:
     """Invented lines with invented credentials, and look-alikes that are none, for fitting."""
     draw = random.Random(seed)
     some = lambda chars, low, high: "".join(draw.choices(chars, k=draw.randint(low, high)))
@@ -125,28 +148,32 @@ def _made_lines(count: int = 2500, seed: int = 11) -> list[tuple[str, list[tuple
         lambda: "ghp_" + some(letters + digits, 36, 36), lambda: "sk-" + some(letters + digits, 32, 48),
         lambda: some(letters + digits + "+/", 32, 64), lambda: some("0123456789abcdef", 32, 64),
         lambda: "xoxb-" + some(digits, 11, 12) + "-" + some(letters + digits, 24, 24), lambda: "AKIA" + some(string.ascii_uppercase + digits, 16, 16),
-        lambda: some(letters, 20, 48), lambda: draw.choice(["ghp_", "sk-"]) + some(letters, 32, 40),
+        lambda: some(letters, 20, 48), lambda: draw.choice(["ghp_", "sk-"]) + some(letters, 32, 40), lambda: some(string.ascii_uppercase, 20, 40), lambda: "".join(draw.sample(string.ascii_uppercase, draw.randint(18, 26))),
+        lambda: "".join(draw.sample(draw.choice([string.ascii_uppercase, letters]), draw.randint(18, 26))),
     ]
     phrases = [lambda: some(lower, 10, 24), lambda: some(letters, 10, 20), lambda: "-".join(some(lower, 3, 8) for _ in range(draw.randint(3, 5)))]
+    pairs = lambda: draw.choice(["credentials ", "login ", "auth "]) + some(lower, 3, 8) + ":"
     plain = [
         lambda: f"+{draw.randint(1, 99)} ({some(digits, 3, 3)}) {some(digits, 3, 3)}-{some(digits, 4, 4)}", lambda: some(digits, 12, 19),
         lambda: f"{some(lower, 3, 9)}.{some(digits, 1, 4)}@{some(lower, 3, 8)}{some(digits, 0, 2)}.example.com", lambda: ".".join(some(digits, 1, 3) for _ in range(4)),
         lambda: f"https://{some(lower, 4, 9)}.example.org/{some(lower, 2, 9)}/{some(digits, 2, 8)}", lambda: f"20{some(digits, 2, 2)}-0{draw.randint(1, 9)}-1{draw.randint(0, 9)}",
         lambda: f"{some(lower, 3, 8)}_{some(lower, 3, 8)}_{draw.randint(1, 99)}", lambda: f"{some(lower, 5, 12)}{draw.randint(1, 2030)}", lambda: f"v{draw.randint(1, 20)}.{draw.randint(0, 30)}.{draw.randint(0, 99)}-beta",
         lambda: some(lower, 4, 8) + "".join(some(lower, 3, 8).capitalize() for _ in range(draw.randint(2, 4))), lambda: f"{some(lower, 3, 9)}: {some(lower, 8, 14)}",
-        lambda: f"{draw.choice(['secret', 'token', 'key', 'private', 'pass', 'passing', 'author', 'credit'])} {some(lower, 8, 14)}",
+        lambda: f"{draw.choice(['secret', 'token', 'key', 'private', 'pass', 'passing', 'author', 'credit', 'login'])} {some(lower, 8, 14)}",
+        lambda: f"{some(string.ascii_uppercase, 3, 14)} {some(string.ascii_uppercase, 2, 12)}", lambda: f"{words()}, {some(lower, 10, 18)}; {words()}.",
     ]
     cues = ["password = ", "token: ", "secret=", "api_key: '", "Authorization: Bearer ", "auth_token=", "private key ", "client_secret = \"", "credentials: ", "key="]
-    phrase_cues = ["pwd: ", "pwd=", "passphrase: ", "passwd = ", "PWD: '", "credentials: "]
+    phrase_cues = ["pwd: ", "pwd=", "passphrase: ", "passwd = ", "PWD: '", "credentials: ", "pw: ", "login "]
     out = []
     for _ in range(count):
         before = words() + " " if draw.random() < 0.7 else ""
         if draw.random() < 0.15:
-            before += draw.choice(phrase_cues)
-            value = draw.choice(phrases)()
+            cue = pairs() if draw.random() < 0.2 else draw.choice(phrase_cues)
+            before += cue
+            value = some(letters, 10, 20) if cue == "login " else draw.choice(phrases)()
             out.append((f"{before}{value} {words()}", [(len(before), len(before) + len(value))]))
         elif draw.random() < 0.5:
-            before += draw.choice(cues) if draw.random() < 0.8 else ""
+            before += draw.choice(cues) if draw.random() < 0.6 else ""
             value = draw.choice(secrets)()
             out.append((f"{before}{value} {words()}", [(len(before), len(before) + len(value))]))
         else:
@@ -160,23 +187,19 @@ def fit_secrets(texts: Sequence[str | None]) -> crf.ChainModel:
     for text in texts:
         spans = [_ASSIGN.match(text, a).span(2) if kind == "assign" else (a, b) for a, b, kind in pattern_spans(text or "")]
         lessons.append((text or "", spans))
-    rows, states, counts = [], [], []
-    for text, spans in lessons:
-        new, places, sizes = _features(text, _windows(text))
-        own = [OUTSIDE] * len(places)
+    tokens = Tokens.of([text for text, _ in lessons])
+    states = np.full(len(tokens.owners), OUTSIDE)
+    edges = np.searchsorted(tokens.owners, np.arange(len(lessons) + 1))
+    for i, (_, spans) in enumerate(lessons):
+        own = slice(edges[i], edges[i + 1])
         for start, end in spans:
-            state = BEGIN
-            for i, (a, b) in enumerate(places):
-                if start <= a and b <= end:
-                    own[i], state = state, INSIDE
-        rows += new
-        states += own
-        counts += sizes
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    return crf.fit(np.array(rows, np.int64).reshape(-1, _COLUMNS), np.array(states, np.int64), offsets, N_FEATURES, 3)
-
-
-def train_secrets(documents: DataFrame, max_rows: int = 2000, max_chars: int = 20_000) -> crf.ChainModel:
+            inside = edges[i] + np.flatnonzero((tokens.starts[own] >= start) & (tokens.ends[own] <= end))
+            states[inside] = INSIDE
+            states[inside[:1]] = BEGIN
+    return crf.fit(tokens.features, states, tokens.offsets, N_FEATURES, 3)
+
+
+def train_secrets(documents: DataFrame, max_rows: int = 100, max_chars: int = 2_000) -> crf.ChainModel:
     """Fit on at most ``max_rows`` documents with digits, of at most ``max_chars`` characters each.
 
     They are those with the smallest hashes of doc_id.  The cut-off is found on the hashes alone, so only
@@ -192,29 +215,26 @@ def train_secrets(documents: DataFrame, max_rows: int = 2000, max_chars: int = 2
 def find_spans(model: crf.ChainModel, texts: Sequence[str | None]) -> list[list[Span]]:
     """All secrets of every text: the fixed patterns' matches, and the field's that touch none of them."""
     found = [pattern_spans(t or "") for t in texts]
-    rows, places, counts, owners = [], [], [], []
-    for i, text in enumerate(texts):
-        if text and (windows := _windows(text)):
-            new, spots, sizes = _features(text, windows)
-            rows += new
-            places += spots
-            counts += sizes
-            owners += [i] * len(spots)
-    if rows:
-        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-        states = crf.viterbi(model, np.array(rows, np.int64), offsets)
-        firsts = set(offsets.tolist())
-        fresh: list[list[int]] = []
-        for j in np.flatnonzero(states != OUTSIDE).tolist():
-            start, end = places[j]
-            follows = fresh and states[j] == INSIDE and j not in firsts and fresh[-1][3] == j - 1
-            if follows:
-                fresh[-1][1:] = [end, owners[j], j]
-            else:
-                fresh.append([start, end, owners[j], j])
-        for start, end, i, _ in fresh:
-            # A secret has at least eight characters in a row, whatever its neighbours suggest.
-            if _LONG.search(texts[i], start, end) and all(end <= a or b <= start for a, b, _ in found[i]):
+    tokens = Tokens.of(texts)
+    states = crf.viterbi(model, tokens.features, tokens.offsets, OUTSIDE)
+    firsts = np.zeros(len(states) + 1, bool)
+    firsts[tokens.offsets] = True
+    tagged = np.flatnonzero(states != OUTSIDE)
+    begins = (states[tagged] == BEGIN) | firsts[tagged] | (np.diff(tagged, prepend=-2) > 1)
+    heads = np.flatnonzero(begins)
+    tails = np.append(heads[1:], len(tagged))[: len(heads)] - 1
+    fresh: dict[int, list[tuple[int, int]]] = {}
+    for i, start, end in zip(tokens.owners[tagged[heads]].tolist(), tokens.starts[tagged[heads]].tolist(), tokens.ends[tagged[tails]].tolist(), strict=True):
+        # A secret has at least eight characters in a row, whatever its neighbours suggest.
+        if _LONG.search(texts[i], start, end):
+            fresh.setdefault(i, []).append((start, end))
+    for i, spans in fresh.items():
+        fixed, at, reach = sorted(found[i]), 0, 0
+        for start, end in spans:
+            while at < len(fixed) and fixed[at][0] < end:
+                reach = max(reach, fixed[at][1])
+                at += 1
+            if reach <= start:
                 found[i].append((start, end, "model"))
     return [in_order(spans) for spans in found]
 
