@@ -63,6 +63,17 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(schema, r"(: |(?<=ARRAY<))(?!OBJECT<|ARRAY<)[A-Z]+(\(\d+,\s*\d+\))?", ""), r"[\s`]", "")
 
 
+def _known_paths(paths: Column, layouts: tuple[Layout, ...]) -> Column:
+    """Field paths without the fields, nested ones included, that no layout names."""
+    names = {n for x in layouts for n in ((x.turns, x.role, x.text) if x.turns else [field for _, field in x.single])}
+    inner = "[^<>]*+"
+    for _ in range(8):
+        inner = f"(?:[^<>]++|<{inner}>)*+"
+    known = "|".join(rf"\Q{n}\E" for n in sorted(names))
+    others = rf"(?<=[<,])(?!(?:{known})[,:>])[^<>,:]+(?::[A-Z]+<{inner}>)?(?:,|(?=>))"
+    return F.regexp_replace(F.regexp_replace(paths, others, ""), ",(?=>)", "")
+
+
 def fingerprint(record: Column) -> Column:
     """64-bit hash of the record's nested field paths."""
     return F.xxhash64(field_paths(record))
@@ -71,10 +82,11 @@ def fingerprint(record: Column) -> Column:
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS, roles: Mapping[str, str] = ROLES) -> Column:
     """The record's turns as an array of (role, text); null for an unknown layout.
 
-    A missing text is empty; a missing role is the empty role.
+    The layout is chosen by the hash of the field paths that layouts name, so ids and other metadata in a
+    record or a turn do no harm.  A missing text is empty; a missing role is the empty role.
     """
     names = F.create_map(*[F.lit(x) for pair in roles.items() for x in pair]) if roles else None
-    known, out = fingerprint(record), F.lit(None).cast(TURNS)
+    known, out = F.xxhash64(_known_paths(field_paths(record), layouts)), F.lit(None).cast(TURNS)
 
     def turn(layout: Layout) -> Callable[[Column], Column]:
         role = lambda t: F.coalesce(*([names[t[layout.role]]] if roles else []), t[layout.role], F.lit(""))

@@ -7,8 +7,9 @@ likely to be near: the neighbours of a vector meet there and are compared.  What
 all groups whose vectors reach the threshold, however long the lists are.
 
 The number of projections follows from the size of the largest label.  After that, an audit compares newly
-drawn vectors with all others; while it finds a link between two groups, the search goes on.  Links are
-counted by comparing the vectors of a group block by block.
+drawn vectors with all others.  While it misses a link between two groups, the search goes on, and lists that
+are full of linked neighbours may grow to twice their length.  So the search ends when the links of the audited
+vectors are all recalled.  Links are counted by comparing the vectors of a group block by block.
 """
 
 from __future__ import annotations
@@ -92,14 +93,14 @@ def _groups(near: np.ndarray) -> np.ndarray:
     return group
 
 
-def _compared(ids: np.ndarray, vectors: np.ndarray, threshold: float) -> pd.DataFrame:
-    """Each vector's nearest linked and unlinked ones, and a row without cosine to the first of its group."""
+def _compared(ids: np.ndarray, vectors: np.ndarray, threshold: float, length: int) -> pd.DataFrame:
+    """Each vector's ``length`` nearest linked ones, some unlinked ones, and a row without cosine to the first of its group."""
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -2)
-    near, most = cosines >= threshold, min(_NEAREST, len(ids) - 1)
+    near = cosines >= threshold
     a, b, values = [], [], []
-    for wanted in (near, ~near) if near.any() else (~near,):
-        if most:
+    for wanted, most in ((near, length), (~near, _NEAREST)) if near.any() else ((~near, _NEAREST),):
+        if most := min(most, len(ids) - 1):
             part = np.where(wanted, cosines, -2)
             columns = np.argpartition(-part, most - 1, axis=1)[:, :most].ravel()
             rows = np.repeat(np.arange(len(ids)), most)
@@ -117,7 +118,7 @@ def _compared(ids: np.ndarray, vectors: np.ndarray, threshold: float) -> pd.Data
     return pd.DataFrame({"a": join(a, np.int64), "b": join(b, np.int64), "cosine": join(values, np.float64)})
 
 
-def _neighbours_by_projection(units: DataFrame, seeds: range, threshold: float) -> DataFrame:
+def _neighbours_by_projection(units: DataFrame, seeds: range, threshold: float, length: int) -> DataFrame:
     """Compare vectors that stand beside each other when sorted by the signs of random projections."""
 
     @F.pandas_udf("array<bigint>")
@@ -136,7 +137,7 @@ def _neighbours_by_projection(units: DataFrame, seeds: range, threshold: float)
             batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
             for start in range(0, max(len(batch) - _WINDOW // 2, 1), _WINDOW // 2):
                 for _, part in batch.iloc[start : start + _WINDOW].groupby(["table", "place"]):
-                    yield _compared(part["vec_id"].to_numpy(), _matrix(part["unit"]), threshold)
+                    yield _compared(part["vec_id"].to_numpy(), _matrix(part["unit"]), threshold, length)
             before = batch.iloc[-_WINDOW // 2 :]
 
     keys = ["table", "place", "code", "vec_id"]
@@ -144,15 +145,15 @@ def _neighbours_by_projection(units: DataFrame, seeds: range, threshold: float)
     return coded.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(search, _EDGES)
 
 
-def _best(edges: DataFrame, of: str, other: str, threshold: float) -> DataFrame:
-    """The nearest linked and the nearest unlinked neighbours of every vector."""
+def _best(edges: DataFrame, of: str, other: str, threshold: float, length: int) -> DataFrame:
+    """The ``length`` nearest linked neighbours of every vector, and its nearest unlinked ones."""
     order = Window.partitionBy(of, F.col("cosine") >= threshold).orderBy(F.desc("cosine"), other)
-    return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= _NEAREST).drop("rank")
+    return edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.when(F.col("cosine") >= threshold, length).otherwise(_NEAREST)).drop("rank")
 
 
-def _neighbours_of_neighbours(units: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+def _neighbours_of_neighbours(units: DataFrame, lists: DataFrame, threshold: float, length: int) -> DataFrame:
     """Compare all vectors that have a neighbour in common."""
-    listing = _best(lists, "b", "a", threshold).select(F.col("a").alias("vec_id"), F.col("b").alias("at"))
+    listing = _best(lists, "b", "a", threshold, length).select(F.col("a").alias("vec_id"), F.col("b").alias("at"))
     sends = lists.select(F.col("b").alias("vec_id"), F.col("a").alias("at")).unionByName(listing).distinct()
     met = units.join(sends, "vec_id").repartition("at").sortWithinPartitions("at")
 
@@ -162,7 +163,7 @@ def _neighbours_of_neighbours(units: DataFrame, lists: DataFrame, threshold: flo
                 continue
             ids, vectors = batch["vec_id"].to_numpy(), _matrix_by_size(batch["unit"])
             edges = np.flatnonzero(np.diff(batch["at"].to_numpy(), prepend=batch["at"].iloc[0] - 1, append=batch["at"].iloc[-1] + 1))
-            yield pd.concat([_compared(ids[start:end], np.stack(vectors[start:end]), threshold) for start, end in zip(edges, edges[1:])])
+            yield pd.concat([_compared(ids[start:end], np.stack(vectors[start:end]), threshold, length) for start, end in zip(edges, edges[1:])])
 
     return met.select("at", "vec_id", "unit").mapInPandas(compare, _EDGES)
 
@@ -220,28 +221,32 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     their cosine reaches ``threshold``; vectors that are null, empty or zero, hold null or non-finite
     components, or have no label are linked with nothing, as are vectors of different lengths.
     component_id is the smallest vec_id reachable over links, and that vector is kept.  Rows without a
-    vec_id are left out.
+    vec_id are left out.  Rows that share a vec_id are one vector (the least of theirs, if they differ), and
+    each of them is returned.
     """
-    given = materialize(unit_vectors(vectors), "unit_vectors")
+    single = unit_vectors(vectors).groupBy("vec_id").agg(F.min(F.struct("place", "unit")).alias("v"))
+    given = materialize(single.select("vec_id", "v.place", "v.unit"), "unit_vectors")
     units = materialize(_distinct_vectors(given), "distinct_vectors")
     largest = units.groupBy("place").count().agg(F.max("count")).first()[0] or 0
-    needed, done, turn = _tables_needed(largest, threshold), 0, 0
+    needed, done, turn, length = _tables_needed(largest, threshold), 0, 0, _NEAREST
     lists = joins = None
     while True:
         tables = min(_TABLES, max(needed - done, _TABLES // 2))
-        found = materialize(_neighbours_by_projection(units, range(done, done + tables), threshold), "compared")
+        found = materialize(_neighbours_by_projection(units, range(done, done + tables), threshold, length), "compared")
         near = found.where(_PAIRS) if lists is None else found.where(_PAIRS).unionByName(lists)
-        lists = materialize(_best(near.dropDuplicates(["a", "b"]), "a", "b", threshold), "neighbours")
-        closer = materialize(_neighbours_of_neighbours(units, lists, threshold), "compared")
+        lists = materialize(_best(near.dropDuplicates(["a", "b"]), "a", "b", threshold, length), "neighbours")
+        closer = materialize(_neighbours_of_neighbours(units, lists, threshold, length), "compared")
         links = found.unionByName(closer).where(_JOINS).select("a", "b")
         components = connected_components(links if joins is None else links.unionByName(joins))
         grouped = units.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
         grouped = materialize(grouped.withColumn("component", F.coalesce("component", "vec_id")), "grouped")
         done, turn = done + tables, turn + 1
         missed = materialize(_missed_links(grouped, threshold, turn), "missed_links")
-        if done >= needed and missed.isEmpty():
+        complete = missed.isEmpty()
+        if done >= needed and complete:
             break
-        lists = materialize(_best(lists.unionByName(closer.where(_PAIRS)).dropDuplicates(["a", "b"]), "a", "b", threshold), "neighbours")
+        length *= 1 if complete else 2
+        lists = materialize(_best(lists.unionByName(closer.where(_PAIRS)).dropDuplicates(["a", "b"]), "a", "b", threshold, length), "neighbours")
         joins = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(missed)
     counted = grouped.join(_link_counts(grouped, threshold), "vec_id", "left")
     links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1

@@ -2,7 +2,7 @@
 
 Records are grouped into independent frames.  Each file ends in a skippable frame with a seek table (the
 sizes of all frames), so plain Zstandard tools read the file and a reader can go to one frame.  The index
-maps every record to its file, frame and place in the unpacked frame.
+maps every record to its file, frame and place in the unpacked frame; the seek table says where that frame lies.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
-INDEX_SCHEMA = "page_id bigint, record_type string, file string, frame bigint, frame_at bigint, frame_bytes bigint, record_at bigint, record_bytes bigint"
+INDEX_SCHEMA = "page_id bigint, record_type string, file string, frame bigint, frame_bytes bigint, record_at bigint, record_bytes bigint"
 RECORD_SCHEMA = "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
 
 
@@ -64,14 +64,14 @@ class SeekableWriter:
         self.buffer += record
         return place
 
-    def flush(self) -> tuple[int, int]:
-        """Write the queued records as one frame; returns where it lies in the file and its size."""
+    def flush(self) -> int:
+        """Write the queued records as one frame; returns its size in the file."""
         packed = self.packer.compress(bytes(self.buffer))
         self.stream.write(packed)
         self.sizes.append((len(packed), len(self.buffer)))
         self.buffer.clear()
         self.at += len(packed)
-        return self.at - len(packed), len(packed)
+        return len(packed)
 
     def close(self) -> None:
         table = b"".join(struct.pack("<II", *s) for s in self.sizes) + struct.pack("<IBI", len(self.sizes), 0, _SEEKABLE)
@@ -129,8 +129,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, frame_bytes: int
         writer, name, waiting = None, "", []
 
         def flush() -> pd.DataFrame:
-            at, size = writer.flush()
-            rows = [(p, k, f"{target}/{name}", f, at, size, o, n) for p, k, f, o, n in waiting]
+            size = writer.flush()
+            rows = [(p, k, f"{target}/{name}", f, size, o, n) for p, k, f, o, n in waiting]
             waiting.clear()
             return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64"})
 
@@ -168,13 +168,17 @@ def _parse(record: bytes) -> tuple:
     )
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, task_bytes: int = 1 << 23) -> DataFrame:
     """Read the records that ``index`` lists (all or a selection) from their frames.
 
-    Each frame is fetched and unpacked once, by seeking; a revisit's payload is null, while its digest
-    and size are those of the page it repeats.
+    Frames are dealt out in order, about ``task_bytes`` of packed bytes to a task.  Each is found by its file's
+    seek table and unpacked once.  A revisit's payload is null, while its digest and size are those of the page
+    it repeats.  Rows of the index that are repeated are read again.
     """
-    frames = index.groupBy("file", "frame", "frame_at", "frame_bytes").agg(F.collect_list(F.struct("record_at", "record_bytes")).alias("places"))
+    places = F.collect_list(F.struct("record_at", "record_bytes")).alias("places")
+    frames = index.groupBy("file", "frame").agg(F.first("frame_bytes").alias("frame_bytes"), places)
+    total = index.select("file", "frame", "frame_bytes").distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    dealt = frames.repartitionByRange(total // task_bytes + 1, "file", "frame").sortWithinPartitions("file", "frame")
     names = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,11 +187,13 @@ def read_records(index: DataFrame) -> DataFrame:
             for file, rows in batch.groupby("file"):
                 store, path = fs.FileSystem.from_uri(file)
                 with store.open_input_file(path) as stream:
-                    for at, size, places in zip(rows["frame_at"], rows["frame_bytes"], rows["places"], strict=True):
+                    table = read_seek_table(stream)
+                    for number, places in zip(rows["frame"], rows["places"], strict=True):
+                        at, size, _ = table[number]
                         stream.seek(at)
                         frame = unpack.decompress(stream.read(size))
                         spots = sorted((p["record_at"], p["record_bytes"]) for p in places)
                         out = pd.DataFrame([_parse(frame[a : a + n]) for a, n in spots], columns=names)
                         yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return frames.mapInPandas(read, RECORD_SCHEMA)
+    return dealt.mapInPandas(read, RECORD_SCHEMA)
