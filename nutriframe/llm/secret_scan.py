@@ -42,6 +42,10 @@ _SMALL, _CAPITAL, _JOINER = (np.bitwise_or.reduce(_BIT[part]) for part in (_LOWE
 _HEX_DIGIT = np.bitwise_or.reduce(_BIT[np.concatenate([_LOWER[:6], _DIGITS])])
 _MARK_NUMBER = np.zeros(256, np.int64)
 _MARK_NUMBER[_MARKS] = 2 + np.arange(len(_MARKS))
+#: Two counts share each sum over a token's characters: digits and line ends, a hash of the letters and inner capitals.
+_COUNTS = np.zeros(256, np.int64)
+_COUNTS[_DIGITS], _COUNTS[0x0A] = 1, 1 << 32
+_HASHES = np.arange(256, dtype=np.int64) ** 2 % 251
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 _COLUMNS = 14
 _BUCKETS = 64
@@ -93,14 +97,15 @@ class Tokens:
         chars, small = np.frombuffer(raw, np.uint8), np.frombuffer(low, np.uint8)
         kinds = _CLASS[chars]
         heads = np.flatnonzero((np.diff(kinds, prepend=np.uint8(9)) != 0) | (kinds == 2))
-        add = lambda values: np.add.reduceat(values, heads, dtype=np.int64) if len(heads) else np.zeros(0, np.int64)
         length = np.diff(heads, append=len(chars))
         token = kinds[heads] > 0
-        line = np.cumsum(add(chars == 0x0A))[token]
-        letters = np.bitwise_or.reduceat(_BIT[chars], heads) if len(heads) else np.zeros(0, np.uint64)
-        digits = add((chars >= 0x30) & (chars <= 0x39))
-        turns = add(np.append(False, (chars[1:] != small[1:]) & (chars[:-1] >= 0x61)))
-        code = add(small.astype(np.int64) ** 2 * (3 + 7 * (np.arange(len(chars)) - np.repeat(heads, length))))
+        letters = np.bitwise_or.reduceat(_BIT.take(chars), heads)
+        counts = np.add.reduceat(_COUNTS.take(chars), heads)
+        line, digits = np.cumsum(counts >> 32)[token], counts & 0xFFFFFFFF
+        hashes = _HASHES.take(small)
+        hashes[1:][(chars[1:] != small[1:]) & (chars[:-1] >= 0x61)] += 1 << 40
+        hashes = np.add.reduceat(hashes, heads)
+        turns, code = hashes >> 40, hashes & ((1 << 40) - 1)
         has = lambda bits: (letters & bits) > 0
         mix = has(_SMALL) + 2 * has(_CAPITAL) + 4 * (digits > 0) + 8 * ((letters & ~_HEX_DIGIT) == 0) + 16 * has(_JOINER) + 32 * ((letters >> np.uint64(62)) << np.uint64(62) == letters)
         variety = np.bitwise_count(letters) * 10 // np.minimum(length, 62) + 12 * np.minimum(length // 8, 4)
