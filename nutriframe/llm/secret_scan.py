@@ -50,6 +50,8 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 _COLUMNS = 14
 _BUCKETS = 64
 N_FEATURES = _COLUMNS * _BUCKETS
+#: Characters scanned at once; the arrays for so many fit into a processor's cache.
+_SLICE = 1 << 16
 Span = tuple[int, int, str]
 
 
@@ -139,8 +141,8 @@ class Tokens:
             np.minimum(length, 40), mix, digits, variety, capitals, bucket, *(before(bucket, k) for k in (1, 2, 3)), after, before(mix, 1),
             glued + 2 * cue, (setting + 8 * odd)[owners], np.minimum(length // 4, 7) * 8 + digits // 2 + 4 * cue,
         ]
-        features = np.minimum(np.stack(columns, axis=1), _BUCKETS - 1) + np.arange(_COLUMNS) * _BUCKETS
-        return cls(features, owners, starts - edges[owners], ends - edges[owners], offsets)
+        features = np.minimum(np.stack(columns), _BUCKETS - 1) + np.arange(_COLUMNS)[:, None] * _BUCKETS
+        return cls(features.T, owners, starts - edges[owners], ends - edges[owners], offsets)
 
 
 def _made_lines(count: int = 3000, seed: int = 11) -> list[tuple[str, list[tuple[int, int]]]]:
@@ -253,7 +255,7 @@ def secret_spans(model: crf.ChainModel, text: str = "text") -> Column:
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            out = [spans for part in text_slices(batch.tolist()) for spans in find_spans(shared, part)]
+            out = [spans for part in text_slices(batch.tolist(), _SLICE) for spans in find_spans(shared, part)]
             yield pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in spans] for spans in out], dtype=object)
 
     return F.pandas_udf(scan, "array<struct<start:bigint,end:bigint,kind:string>>")(F.col(text))
@@ -275,7 +277,7 @@ def redacted(model: crf.ChainModel, text: str = "text", mark: str = "[SECRET]")
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            out = [text for part in text_slices(batch.tolist()) for text in map(clean, part, find_spans(shared, part))]
+            out = [text for part in text_slices(batch.tolist(), _SLICE) for text in map(clean, part, find_spans(shared, part))]
             yield pd.Series(out, dtype=object)
 
     return F.pandas_udf(scan, "string")(F.col(text))
