@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from nutriframe.operators.tree_votes import with_votes
 from nutriframe.plans import calorie_models as plan
@@ -92,6 +93,19 @@ def test_no_table_of_kernel_features_is_written(spark, monkeypatch):
     assert written and not any({"f", "features"} & set(columns) for columns in written)
 
 
+def test_vectors_hold_the_features_of_one_model_only(spark, monkeypatch):
+    sizes, fit = set(), plan.LinearSVC.fit
+    monkeypatch.setattr(plan.LinearSVC, "fit", lambda svc, rows: sizes.add(rows.first()["features"].size) or fit(svc, rows))
+    plan.svm_predictions(_points(spark), kernels=("polynomial",))
+    assert sizes == {10 + 1, 35 + 1}
+
+
+def test_every_row_gets_a_prediction_when_training_rows_have_one_label(spark):
+    points = _points(spark).withColumn("label", F.when(F.col("fold") == 0, "HIGH").otherwise("LOW"))
+    rows = plan.svm_predictions(points, kernels=("polynomial",)).where("fold = 0").collect()
+    assert len(rows) == 24 * 2
+
+
 def test_each_tree_has_one_vote(spark):
     """Rows of equal features with mixed labels leave no leaf pure."""
     rng = np.random.default_rng(9)
