@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from nutriframe.operators.forests import grow_tree
 from nutriframe.operators.tree_votes import with_votes
 from nutriframe.plans import calorie_models as plan
 from nutriframe.plans.group_models import cross_validate
@@ -142,3 +143,23 @@ def test_clean_up_leaves_no_files(spark):
     assert os.path.isdir(folder)
     remove_work(spark)
     assert not os.path.exists(folder)
+
+
+def test_trees_find_every_class_and_cut_between_the_values():
+    x = np.array([1.0, 2.0, 2.0, 5.0, 6.0, 9.0] * 20)
+    high = (x > 2) & (x < 9)
+    values, ranks = np.unique(x, return_inverse=True)
+    tree = grow_tree([values], ranks[None], high, 1, np.random.default_rng(1))
+    assert sorted(tree.threshold[tree.feature >= 0]) == [3.5, 7.5]
+    assert tree.votes(np.array([[0.0, 3.4, 3.6, 7.4, 7.6]])).tolist() == [False, False, True, True, False]
+
+
+def test_a_forest_costs_no_job_per_level_and_tree(spark):
+    """The jobs of all forests together stay few, however deep the trees grow."""
+    spark.sparkContext.setJobGroup("forests", "forests")
+    try:
+        rows = plan.forest_predictions(_points(spark, 200)).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == 200 * 2 * 3
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("forests")) < 30
