@@ -163,3 +163,9 @@ def test_a_forest_costs_no_job_per_level_and_tree(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(rows) == 200 * 2 * 3
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("forests")) < 30
+
+
+def test_sigmoid_features_are_as_many_as_the_kernel_has_directions():
+    marks = np.random.default_rng(8).normal(size=(200, 3))
+    projection = plan.landmark_projection(marks, 1 / 3)
+    assert projection.shape[1] < 60 and np.abs(projection).max(axis=0).min() > 0
