@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from nutriframe.operators import forests
 from nutriframe.operators.forests import grow_tree
 from nutriframe.operators.tree_votes import with_votes
 from nutriframe.plans import calorie_models as plan
@@ -169,3 +170,12 @@ def test_sigmoid_features_are_as_many_as_the_kernel_has_directions():
     marks = np.random.default_rng(8).normal(size=(200, 3))
     projection = plan.landmark_projection(marks, 1 / 3)
     assert projection.shape[1] < 60 and np.abs(projection).max(axis=0).min() > 0
+
+
+def test_only_cuts_next_to_another_class_are_scored(monkeypatch):
+    scored, purity = [], forests._purity
+    monkeypatch.setattr(forests, "_purity", lambda high, n: scored.append(len(n)) or purity(high, n))
+    x = np.arange(1000.0)
+    tree = grow_tree([x], np.arange(1000)[None], x >= 500, 1, np.random.default_rng(2))
+    assert max(scored) == 1
+    assert tree.votes(np.array([[400.0, 600.0]])).tolist() == [False, True]
