@@ -1,16 +1,20 @@
 """k-means clustering of products in nutrient space and silhouette scoring.
 
 Two unscaled feature sets: sugars and fiber (k = 2..5) and protein, fats
-and carbohydrates (k = 2..11).  Each k is a Spark ML ``KMeans`` fit with
-random initial centres and at most 25 iterations; fits of a sweep run
-concurrently on one written input.  Every labelling of the sweep is scored
-in one pass by the silhouette operators (squared Euclidean and Manhattan).
+and carbohydrates (k = 2..11).  Each k starts from the random initial
+centres of Spark ML's ``KMeans`` and takes at most 25 iterations.  A sweep
+moves the centres of all its k in the same passes over one written input, so
+its passes do not grow with the number of k.  Every labelling of the sweep is
+scored in one pass by the silhouette operators (squared Euclidean and Manhattan).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -28,7 +32,9 @@ SWEEP: dict[str, tuple[int, ...]] = {
     "sugars_fiber": tuple(range(2, 6)),
     "protein_fats_carbohydrates": tuple(range(2, 12)),
 }
+PLAN = [(name, k) for name, ks in SWEEP.items() for k in ks]
 MAX_ITER = 25
+TOLERANCE = 1e-4  # centres that move no farther have arrived
 
 
 def assembled(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -58,36 +64,87 @@ def fit_assign(
     )
 
 
-def sweep_assignments(model_table: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
-    """Cluster labels of every row for every (feature set, k) of the sweep, written once.
-
-    Columns: features, k, scheme (a number per labelling), fdc_id, cluster, and the columns clustered by.
-    """
-    rows = materialize(
-        model_table.select("fdc_id", *sorted({c for cols in FEATURE_SETS.values() for c in cols})), "cluster_input"
-    )
-    plan = [(name, k) for name, ks in SWEEP.items() for k in ks]
-    # k-means passes over its input once per iteration: each feature set is
-    # assembled once and kept (memory, spilling to disk) for all of its fits;
-    # a lost block is rebuilt from the written input.
+def first_centres(rows: DataFrame, seed: int, parallelism: int) -> list[np.ndarray]:
+    """The random rows that ``KMeans`` starts from, for every (feature set, k) of the sweep."""
     inputs = {name: assembled(rows, cols).persist(StorageLevel.MEMORY_AND_DISK) for name, cols in FEATURE_SETS.items()}
 
-    def run(scheme: int) -> DataFrame:
-        name, k = plan[scheme]
-        labels = fit_assign(rows, FEATURE_SETS[name], k, seed, data=inputs[name]).drop("center")
-        # Written before the shared input is released.
-        written = materialize(labels, "cluster_labels")
-        return written.select(F.lit(name).alias("features"), F.lit(k).alias("k"), F.lit(scheme).alias("scheme"), "*")
+    def start(scheme: tuple[str, int]) -> np.ndarray:
+        name, k = scheme
+        return np.array(KMeans(k=k, maxIter=0, initMode="random", seed=seed, featuresCol="features").fit(inputs[name]).clusterCenters())
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            parts = list(pool.map(run, range(len(plan))))
+            return list(pool.map(start, PLAN))
     finally:
         for data in inputs.values():
             data.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+
+
+def nearest(frame: pd.DataFrame, features: tuple[str, ...], centres: np.ndarray) -> np.ndarray:
+    """The number of each row's nearest centre, the first of equally near ones."""
+    return sum((frame[f].to_numpy(float)[:, None] - centres[:, i]) ** 2 for i, f in enumerate(features)).argmin(axis=1)
+
+
+def moved_centres(rows: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For each labelling, the mean of every centre's nearest rows, all from one pass; a centre without rows stays."""
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {scheme: np.zeros((len(c), 4)) for scheme, c in centres.items()}
+        for frame in frames:
+            for scheme, c in centres.items():
+                features = FEATURE_SETS[PLAN[scheme][0]]
+                cluster = nearest(frame, features, c)
+                totals[scheme][:, 0] += np.bincount(cluster, minlength=len(c))
+                for i, f in enumerate(features, 1):
+                    totals[scheme][:, i] += np.bincount(cluster, frame[f].to_numpy(float), len(c))
+        for scheme, total in totals.items():
+            yield pd.DataFrame(total, columns=["n", "x0", "x1", "x2"]).assign(scheme=scheme, cluster=range(len(total)))
+
+    parts = rows.drop("fdc_id").mapInPandas(sums, "n double, x0 double, x1 double, x2 double, scheme int, cluster int")
+    out = {scheme: c.copy() for scheme, c in centres.items()}
+    for r in parts.groupBy("scheme", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "x0", "x1", "x2")]).where("n > 0").collect():
+        width = out[r["scheme"]].shape[1]
+        out[r["scheme"]][r["cluster"]] = np.array([r["x0"], r["x1"], r["x2"]][:width]) / r["n"]
+    return out
+
+
+def sweep_centres(rows: DataFrame, seed: int, parallelism: int) -> list[np.ndarray]:
+    """The final centres of every (feature set, k) of the sweep."""
+    centres = first_centres(rows, seed, parallelism)
+    moving = set(range(len(PLAN)))
+    for _ in range(MAX_ITER):
+        if not moving:
+            break
+        for scheme, moved in moved_centres(rows, {scheme: centres[scheme] for scheme in moving}).items():
+            if (((moved - centres[scheme]) ** 2).sum(axis=1) <= TOLERANCE**2).all():
+                moving.remove(scheme)
+            centres[scheme] = moved
+    return centres
+
+
+def sweep_assignments(model_table: DataFrame, seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Cluster labels of every row for every (feature set, k) of the sweep, written once.
+
+    Columns: features, k, scheme (a number per labelling), fdc_id, cluster, and the columns clustered by.
+    """
+    rows = materialize(
+        model_table.select("fdc_id", *sorted({c for cols in FEATURE_SETS.values() for c in cols})), "cluster_input"
+    )
+    centres = sweep_centres(rows, seed, parallelism)
+
+    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(**{f"cluster{i}": nearest(frame, FEATURE_SETS[name], centres[i]) for i, (name, _) in enumerate(PLAN)})
+
+    columns = [f"{c} {kind}" for c, kind in rows.dtypes] + [f"cluster{i} int" for i in range(len(PLAN))]
+    written = materialize(rows.mapInPandas(label, ", ".join(columns)), "cluster_labels")
+    out = None
+    for i, (name, k) in enumerate(PLAN):
+        part = written.select(
+            F.lit(name).alias("features"), F.lit(k).alias("k"), F.lit(i).alias("scheme"),
+            "fdc_id", F.col(f"cluster{i}").alias("cluster"), *FEATURE_SETS[name],
+        )
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
 

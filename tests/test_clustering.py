@@ -10,6 +10,7 @@ import pytest
 from nutriframe.jobs import clustering as jobs
 from nutriframe.jobs.reference_sql import reference_sql
 from nutriframe.operators.silhouette import manhattan_silhouette, squared_silhouette
+from nutriframe.plans import clustering as plan
 from tests.compare import assert_same_rows
 
 
@@ -78,3 +79,19 @@ def test_cluster_sizes_cover_rows(spark, small_folder):
         group = list(group)
         assert sum(r["n"] for r in group) == n
         assert len(group) <= k
+
+
+def test_a_sweep_passes_over_its_rows_once_per_iteration_for_all_k(spark, monkeypatch):
+    """The centres are those of a ``KMeans`` fit for each k."""
+    rng = np.random.default_rng(4)
+    rows = [(i, *map(float, rng.uniform(0, 50, 5))) for i in range(400)]
+    table = spark.createDataFrame(rows, "fdc_id long, protein double, fats double, carbohydrates double, sugars double, fiber double")
+    passes, moved = [], plan.moved_centres
+    monkeypatch.setattr(plan, "moved_centres", lambda *a: passes.append(1) or moved(*a))
+    written = plan.materialize(table, "rows")
+    centres = plan.sweep_centres(written, 42, 4)
+    assert 0 < len(passes) <= plan.MAX_ITER
+    for scheme in (1, 9):
+        name, k = plan.PLAN[scheme]
+        alone = {tuple(r["center"]) for r in plan.fit_assign(written, plan.FEATURE_SETS[name], k).select("center").distinct().collect()}
+        assert np.allclose(sorted(alone), sorted(map(tuple, centres[scheme])))
