@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
@@ -172,6 +173,13 @@ def test_sigmoid_features_are_as_many_as_the_kernel_has_directions():
     assert projection.shape[1] < 60 and np.abs(projection).max(axis=0).min() > 0
 
 
+def test_small_fits_run_side_by_side(spark, monkeypatch):
+    """Each fit waits until all ten have begun; two steps of it are enough here."""
+    begun, fit = threading.Barrier(10), plan.LinearSVC.fit
+    monkeypatch.setattr(plan.LinearSVC, "fit", lambda svc, rows: (begun.wait(60), fit(svc.setMaxIter(2), rows))[1])
+    assert plan.svm_predictions(_points(spark), kernels=("polynomial",)).count() == 120 * 2
+
+
 def test_only_cuts_next_to_another_class_are_scored(monkeypatch):
     scored, purity = [], forests._purity
     monkeypatch.setattr(forests, "_purity", lambda high, n: scored.append(len(n)) or purity(high, n))
