@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from nutriframe.functions.text import ingredient_set
 from nutriframe.jobs import calorie_models, catalogue, curation
 from nutriframe.jobs.reference_sql import reference_sql
 from nutriframe.plans import calorie_models as models
+from nutriframe.plans import category_suggestions
 from nutriframe.plans.category_suggestions import spelling
 from nutriframe.sources.release import SCHEMAS
 from tests.compare import assert_same_rows
@@ -93,6 +96,13 @@ def test_suggestions_cover_the_absent_categories_and_beat_the_largest_group(spar
     assert score["accuracy"] > score["largest_group_share"]
 
 
+def test_words_are_hashed_before_two_fits_that_run_side_by_side(spark, small_folder, monkeypatch):
+    """Each fit waits until both have begun."""
+    begun, fit = threading.Barrier(2), category_suggestions.fit_groups
+    monkeypatch.setattr(category_suggestions, "fit_groups", lambda rows: (begun.wait(60), rows.first()["features"], fit(rows))[-1])
+    assert catalogue.suggested_category_groups(spark, small_folder).count() > 0
+
+
 def test_spellings_ignore_case_and_the_word_and(spark):
     row = spark.createDataFrame([(" Lentils AND Pulses\t", "Candy & Gum")], "a string, b string").select(spelling(F.col("a")), spelling(F.col("b"))).first()
     assert tuple(row) == ("lentils & pulses", "candy & gum")
